@@ -125,6 +125,7 @@ class ListingModel:
     city: DataFrame
     technology: DataFrame
     job_technology: DataFrame
+    kept: DataFrame | None = None
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {
@@ -145,6 +146,7 @@ def model_from_kept(kept: DataFrame) -> ListingModel:
         city=city_table(kept).select("city_name", "city_id", "dt"),
         technology=technology_table(techs).select("technology_name", "technology_id", "dt"),
         job_technology=job_technology_table(techs).select("job_id", "technology_id", "dt"),
+        kept=kept,
     )
 
 
