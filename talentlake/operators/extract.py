@@ -9,9 +9,9 @@ column expressions.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,10 +93,6 @@ def _field_types(specs: Mapping[str, dict]) -> list[tuple[str, object]]:
     return list(types.items())
 
 
-def _arrow_type(t):
-    return pa.list_(pa.string()) if isinstance(t, ArrayType) else pa.string()
-
-
 def extract_records(pages: DataFrame, specs: Mapping[str, dict] | dict,
                     html_col: str = "html", layout_col: str | None = None,
                     keep: Sequence[str] | None = None) -> DataFrame:
@@ -119,46 +115,17 @@ def extract_records(pages: DataFrame, specs: Mapping[str, dict] | dict,
         + [StructField("ordinal", IntegerType())]
         + [StructField(n, t) for n, t in fields]
     )
-    field_names = [n for n, _ in fields]
-    arrow_types = [_arrow_type(t) for _, t in fields]
-    plain_specs = {k: dict(v) for k, v in specs.items()}
-
-    def run(batches):
-        compiled = {k: markup.compile_spec(v) for k, v in plain_specs.items()}
-        for batch in batches:
-            htmls = batch.column(html_col).to_pylist()
-            layouts = (batch.column(layout_col).to_pylist() if layout_col
-                       else [None] * batch.num_rows)
-            rows, ordinals = [], []
-            values = {n: [] for n in field_names}
-            for i, (html, layout) in enumerate(zip(htmls, layouts)):
-                spec = compiled.get(layout)
-                if html is None or spec is None:
-                    continue
-                for j, rec in enumerate(markup.extract(html, spec), 1):
-                    rows.append(i)
-                    ordinals.append(j)
-                    for n in field_names:
-                        values[n].append(rec.get(n))
-            taken = batch.select(keep).take(pa.array(rows, pa.int64()))
-            arrays = list(taken.columns) + [pa.array(ordinals, pa.int32())] + [
-                pa.array(values[n], type=t) for n, t in zip(field_names, arrow_types)
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, schema=_arrow_schema(out_schema, taken.schema))
-
+    run = functools.partial(
+        markup.extract_arrow_batches,
+        specs={k: dict(v) for k, v in specs.items()},
+        html_col=html_col,
+        layout_col=layout_col,
+        keep=keep,
+        fields=[(n, isinstance(t, ArrayType)) for n, t in fields],
+    )
     return source.mapInArrow(run, out_schema)
 
 
-def _arrow_schema(out_schema: StructType, kept: pa.Schema) -> pa.Schema:
-    fields = list(kept)
-    for f in out_schema.fields[len(fields):]:
-        if isinstance(f.dataType, IntegerType):
-            fields.append(pa.field(f.name, pa.int32()))
-        else:
-            fields.append(pa.field(f.name, _arrow_type(f.dataType)))
-    return pa.schema(fields)
-
-
 def site_root(url) -> F.Column:
     """Scheme and host of a URL, e.g. 'https://www.example.com'."""
     return F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1)
