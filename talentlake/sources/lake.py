@@ -23,7 +23,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -74,14 +74,11 @@ def existing_partitions(spark: SparkSession, path: str, fmt: str,
 
     Values come back as strings (dates as ISO text); no data is read.
     """
-    try:
-        files = spark.read.format(fmt).schema(
-            StructType([StructField("_unused", StringType())])
-        ).load(path).inputFiles()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
+    if not path_exists(spark, path):
+        return set()
+    files = spark.read.format(fmt).schema(
+        StructType([StructField("_unused", StringType())])
+    ).load(path).inputFiles()
     found = set()
     pattern = re.compile("/" + "/".join(f"{re.escape(c)}=([^/]*)" for c in partition_cols) + "/[^/]*$")
     for f in files:
@@ -91,6 +88,17 @@ def existing_partitions(spark: SparkSession, path: str, fmt: str,
     return found
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def _key(values: Iterable) -> tuple:
     return tuple(
         None if v is None or v == "__HIVE_DEFAULT_PARTITION__"
@@ -101,18 +109,21 @@ def _key(values: Iterable) -> tuple:
 
 def replace_partitions(df: DataFrame, path: str, fmt: str, partition_cols: Sequence[str],
                        days: Iterable | None = None, listed: Iterable[Mapping] | None = None,
-                       options: Mapping[str, str] | None = None) -> None:
+                       options: Mapping[str, str] | None = None,
+                       cluster_by: Sequence[str] = ()) -> None:
     """Write `df` partitioned by `partition_cols`, replacing exactly the partitions it
     holds, plus these, emptied when `df` has no rows for them: every partition in
     `listed`, and every stored partition whose `dt` is in `days`.
 
+    Rows are first range-partitioned on the partition columns followed by
+    `cluster_by`, so each task writes a contiguous slice: a large day is split over
+    several tasks and files, small days share tasks, and files come out sorted.
     Other partitions are left untouched. The set of partitions is small (boards times
     days), so it is gathered on the driver; the rows never are.
     """
     spark = df.sparkSession
     options = dict(options or {})
     cols = list(partition_cols)
-    present = {_key(r) for r in df.select(*cols).distinct().collect()}
     wanted: set[tuple] = set()
     if listed:
         wanted |= {_key(spec[c] for c in cols) for spec in listed}
@@ -124,15 +135,21 @@ def replace_partitions(df: DataFrame, path: str, fmt: str, partition_cols: Seque
             for p in existing_partitions(spark, path, fmt, cols)
             if p[dt_at] in day_keys
         }
-    if present:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .options(**options)
-            .partitionBy(*cols)
-            .format(fmt)
-            .save(path)
-        )
+    # The partitions written are observed during the write itself, so finding them
+    # costs no extra pass over the data.
+    seen = Observation("written_partitions")
+    if cluster_by:
+        df = df.repartitionByRange(*cols, *cluster_by)
+    observed = df.observe(seen, F.collect_set(F.struct(*cols)).alias("keys"))
+    (
+        observed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**options)
+        .partitionBy(*cols)
+        .format(fmt)
+        .save(path)
+    )
+    present = {_key(k) for k in (seen.get.get("keys") or [])}
     data_schema = StructType([f for f in df.schema.fields if f.name not in cols])
     for key in sorted(wanted - present, key=lambda k: tuple("" if v is None else v for v in k)):
         empty = spark.createDataFrame([], data_schema)
@@ -172,7 +189,8 @@ def land_raw_pages(pages: DataFrame, path: str, days: Iterable | None = None,
                    listed: Iterable[Mapping] | None = None) -> None:
     """Store fetched pages as JSON Lines per (source_slug, dt), replacing those board-days."""
     replace_partitions(_with_slug(pages).select(*RAW_LANDING_COLUMNS), path, "json", BOARD_DAY,
-                       days=days, listed=listed, options=_JSON_OPTIONS)
+                       days=days, listed=listed, options=_JSON_OPTIONS,
+                       cluster_by=("page", "url", "fetched_at"))
 
 
 def scan_raw_pages(spark: SparkSession, path: str, days=None, sources=None,
@@ -201,7 +219,8 @@ def write_postings_jsonl(postings: DataFrame, path: str, days: Iterable | None =
                          listed: Iterable[Mapping] | None = None) -> None:
     """Write postings as UTF-8 JSON Lines per (source_slug, dt), nulls written explicitly."""
     replace_partitions(_with_slug(postings), path, "json", BOARD_DAY, days=days, listed=listed,
-                       options={**_JSON_OPTIONS, "ignoreNullFields": "false"})
+                       options={**_JSON_OPTIONS, "ignoreNullFields": "false"},
+                       cluster_by=("job_url_raw", "title_raw"))
 
 
 def scan_postings_jsonl(spark: SparkSession, path: str, days=None, sources=None,
@@ -221,7 +240,7 @@ def write_daily_snapshot(postings: DataFrame, path: str, days: Iterable | None =
                          listed: Iterable[Mapping] | None = None) -> None:
     """Replace board-days of normalized postings in a Parquet table by (source_slug, dt)."""
     replace_partitions(_with_slug(postings).select(*schemas.SNAPSHOT_COLUMNS), path, "parquet",
-                       BOARD_DAY, days=days, listed=listed)
+                       BOARD_DAY, days=days, listed=listed, cluster_by=("job_id",))
 
 
 def scan_snapshot(spark: SparkSession, path: str, days=None, sources=None) -> DataFrame:
@@ -238,6 +257,16 @@ def scan_daily_snapshot(spark: SparkSession, path: str, day) -> DataFrame:
 # Model tables (gold).
 
 
+# Row keys that order each model table's files within a run date.
+MODEL_CLUSTER_KEYS = {
+    "job": ("job_id",),
+    "company": ("company_name",),
+    "city": ("city_name",),
+    "technology": ("technology_name",),
+    "job_technology": ("job_id", "technology_id"),
+}
+
+
 def write_model(model, root: str, days: Iterable | None = None) -> None:
     """Store the five tables under `root/<table>`, each partitioned by dt.
 
@@ -251,7 +280,8 @@ def write_model(model, root: str, days: Iterable | None = None) -> None:
     try:
         for name, df in model.as_dict().items():
             replace_partitions(df, posixpath.join(root, name), "parquet", ["dt"], days=days,
-                               listed=[{"dt": d} for d in days] if days is not None else None)
+                               listed=[{"dt": d} for d in days] if days is not None else None,
+                               cluster_by=MODEL_CLUSTER_KEYS[name])
     finally:
         if kept is not None:
             kept.unpersist()
@@ -311,9 +341,7 @@ _VERSION = re.compile(r"/v(\d{10})/_SUCCESS$")
 def _versions(spark: SparkSession, path: str) -> list[int]:
     """Committed versions of a merged table: folders v<n> holding a _SUCCESS marker."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
+    root, fs = _hadoop_path(spark, path)
     if not fs.exists(root):
         return []
     out = []

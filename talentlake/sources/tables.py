@@ -21,9 +21,22 @@ def table_path(root: str, name: str) -> str:
     return posixpath.join(root, f"{name}.parquet")
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session can run at once.
+
+    A small file with one or two row groups is read by one or two tasks, which would
+    leave the per-row work that follows on one or two cores. Large inputs already
+    split into at least that many partitions and pass through unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table, checked against its declared schema when it has one."""
-    df = spark.read.parquet(table_path(root, name))
+    df = spread_small_scan(spark.read.parquet(table_path(root, name)))
     declared = _DECLARED.get(name)
     if declared is None:
         return df
