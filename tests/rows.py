@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 
-def _norm(v):
+def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
@@ -17,16 +17,16 @@ def _norm(v):
             return "NaN"
         return round(v, 9)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(norm(x) for x in v)
     if hasattr(v, "tolist"):
-        return _norm(v.tolist())
+        return norm(v.tolist())
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
 def spark_rows(df) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in df.collect())
+    return Counter(tuple(norm(x) for x in r) for r in df.collect())
 
 
 def duckdb_rows(tables_dir: str, sql: str, names) -> tuple[list[str], Counter]:
@@ -37,7 +37,7 @@ def duckdb_rows(tables_dir: str, sql: str, names) -> tuple[list[str], Counter]:
         )
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    rows = Counter(tuple(_norm(x) for x in r) for r in cur.fetchall())
+    rows = Counter(tuple(norm(x) for x in r) for r in cur.fetchall())
     con.close()
     return cols, rows
 
