@@ -23,6 +23,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -125,30 +126,41 @@ def replace_partitions(df: DataFrame, path: str, fmt: str, partition_cols: Seque
     options = dict(options or {})
     cols = list(partition_cols)
     wanted: set[tuple] = set()
-    if listed:
-        wanted |= {_key(spec[c] for c in cols) for spec in listed}
-    if days is not None:
-        day_keys = {_key([d])[0] for d in days}
-        dt_at = cols.index("dt")
-        wanted |= {
+    if listed or days is not None:
+        # Only partitions already stored need emptying; one that is not there is empty.
+        stored = {
             _key(None if v == "__HIVE_DEFAULT_PARTITION__" else v for v in p)
             for p in existing_partitions(spark, path, fmt, cols)
-            if p[dt_at] in day_keys
+        }
+        listed_keys = {_key(spec[c] for c in cols) for spec in (listed or [])}
+        day_keys = {_key([d])[0] for d in (days or [])}
+        dt_at = cols.index("dt") if "dt" in cols else None
+        wanted = {
+            k for k in stored
+            if k in listed_keys or (dt_at is not None and k[dt_at] in day_keys)
         }
     # The partitions written are observed during the write itself, so finding them
     # costs no extra pass over the data.
     seen = Observation("written_partitions")
+    source = df
     if cluster_by:
-        df = df.repartitionByRange(*cols, *cluster_by)
-    observed = df.observe(seen, F.collect_set(F.struct(*cols)).alias("keys"))
-    (
-        observed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**options)
-        .partitionBy(*cols)
-        .format(fmt)
-        .save(path)
-    )
+        # Range bounds are sampled from the input before it is shuffled; keeping the
+        # input while it is sampled and written computes it once, not twice.
+        source.persist(StorageLevel.MEMORY_AND_DISK)
+        df = source.repartitionByRange(*cols, *cluster_by)
+    try:
+        observed = df.observe(seen, F.collect_set(F.struct(*cols)).alias("keys"))
+        (
+            observed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .options(**options)
+            .partitionBy(*cols)
+            .format(fmt)
+            .save(path)
+        )
+    finally:
+        if cluster_by:
+            source.unpersist()
     present = {_key(k) for k in (seen.get.get("keys") or [])}
     data_schema = StructType([f for f in df.schema.fields if f.name not in cols])
     for key in sorted(wanted - present, key=lambda k: tuple("" if v is None else v for v in k)):
