@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.functions import columns as C
-from talentlake.operators import extract, model, normalize, pages, search
+from talentlake.operators import extract, model, normalize, pages, search, trends
 from talentlake.plans import daily
 from talentlake.schemas import (
     NORMALIZED_POSTING_COLUMNS,
@@ -448,3 +448,26 @@ def flagship_tech_search(spark: SparkSession, d: str) -> DataFrame:
         "dt", "job_id", "title", "company_name", "city_name", "salary_rs", "collecting_date",
         "tech_stack",
     )
+
+
+# Reports.
+
+
+def technology_demand(spark: SparkSession, d: str) -> DataFrame:
+    """Listings per run date and technology, and their share of that day's listings."""
+    t = ModelTables.read(spark, d)
+    return trends.technology_demand(t.job, t.technology, t.job_technology)
+
+
+def salary_by_technology(spark: SparkSession, d: str) -> DataFrame:
+    """Known-salary listings and approximate median salary per technology and month."""
+    t = ModelTables.read(spark, d)
+    return trends.salary_by_technology(t.job, t.technology, t.job_technology)
+
+
+def board_day_yield(spark: SparkSession, d: str) -> DataFrame:
+    """Per board and run date: responses fetched, pages kept, cards extracted."""
+    raw = _t(spark, d, "raw_pages")
+    boards = _t(spark, d, "job_boards")
+    postings = extract.extract_postings(pages.collect_day(raw, boards), boards)
+    return trends.board_day_yield(raw, boards, postings)
