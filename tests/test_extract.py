@@ -157,3 +157,22 @@ def test_markup_text_rules():
     assert markup.value_of(first, "spaced") == "A B C <>"
     assert markup.value_of(first, "tight") == "ABC <>"
     assert len(markup.select(root, markup.compile_selector("p"))) == 2
+
+
+def test_sql_table_function_matches_dataframe_extraction(spark):
+    import json
+
+    from talentlake.functions.sql_functions import register_sql_functions
+
+    register_sql_functions(spark)
+    df = spark.createDataFrame([Row(page_id=1, url="x", html=NAV_PAGE),
+                                Row(page_id=2, url="y", html=None)])
+    df.createOrReplaceTempView("nav_pages_for_test")
+    fields = json.dumps([["text", None, "spaced", False], ["href", None, "attr:href", False]])
+    got = spark.sql(
+        "SELECT p.page_id, r.ordinal, r.fields['text'] AS text, r.fields['href'] AS href "
+        "FROM nav_pages_for_test p, "
+        f"LATERAL extract_records(p.html, 'nav li a', '{fields}') r"
+    ).collect()
+    want = extract.nav_links(df).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
