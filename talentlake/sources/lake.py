@@ -69,26 +69,63 @@ def partition_dir(root: str, spec: Mapping[str, object]) -> str:
     return posixpath.join(root, *[f"{k}={_render(v)}" for k, v in spec.items()])
 
 
+def _day_globs(path: str, partition_cols: Sequence[str], days=None) -> list[str]:
+    """Glob patterns of the partition folders, narrowed to run dates when given."""
+    if days is None or "dt" not in partition_cols:
+        return [posixpath.join(path, *[f"{c}=*" for c in partition_cols])]
+    out = []
+    for d in sorted({_key([d])[0] for d in days}):
+        out.append(posixpath.join(path, *[f"{c}={d}" if c == "dt" else f"{c}=*" for c in partition_cols]))
+    return out
+
+
+def _partition_folders(spark: SparkSession, path: str, partition_cols: Sequence[str],
+                       days=None) -> list[str]:
+    """Existing partition folders under `path` (of the given run dates only), found by
+    globbing folder names, so a long history is never listed file by file."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    _root, fs = _hadoop_path(spark, path)
+    found = []
+    for pattern in _day_globs(path, partition_cols, days):
+        statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)) or []
+        found += [st.getPath().toString() for st in statuses if st.isDirectory()]
+    return found
+
+
 def existing_partitions(spark: SparkSession, path: str, fmt: str,
-                        partition_cols: Sequence[str]) -> set[tuple]:
-    """Partition values of the files under `path`, from the file listing only.
+                        partition_cols: Sequence[str], days=None) -> set[tuple]:
+    """Partition values of the folders under `path`, from folder names only.
 
-    Values come back as strings (dates as ISO text); no data is read.
+    Values come back as strings (dates as ISO text); no file is listed or read.
     """
-    if not path_exists(spark, path):
-        return set()
-    files = spark.read.format(fmt).schema(
-        StructType([StructField("_unused", StringType())])
-    ).load(path).inputFiles()
     found = set()
-    pattern = re.compile("/" + "/".join(f"{re.escape(c)}=([^/]*)" for c in partition_cols) + "/[^/]*$")
-    for f in files:
-        m = pattern.search(f)
+    names = "/".join(f"{re.escape(c)}=([^/]*)" for c in partition_cols)
+    pattern = re.compile("/" + names + "/?$")
+    for folder in _partition_folders(spark, path, partition_cols, days):
+        m = pattern.search(folder)
         if m:
             found.add(tuple(unquote(v) for v in m.groups()))
     return found
 
 
+def read_partitions(spark: SparkSession, path: str, fmt: str, schema: StructType,
+                    partition_cols: Sequence[str], days=None,
+                    options: Mapping[str, str] | None = None) -> DataFrame:
+    """Read a partitioned layer with a declared schema; with `days`, only the folders of
+    those run dates are listed and read. No matching folder gives an empty table."""
+    reader = spark.read.schema(schema).options(**dict(options or {})).format(fmt)
+    if days is None:
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return reader.load(path)
+    folders = _partition_folders(spark, path, partition_cols, days)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return reader.option("basePath", path).load(folders)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -128,11 +165,13 @@ def replace_partitions(df: DataFrame, path: str, fmt: str, partition_cols: Seque
     wanted: set[tuple] = set()
     if listed or days is not None:
         # Only partitions already stored need emptying; one that is not there is empty.
+        listed = list(listed or [])
+        narrow = None if listed or "dt" not in cols else days
         stored = {
             _key(None if v == "__HIVE_DEFAULT_PARTITION__" else v for v in p)
-            for p in existing_partitions(spark, path, fmt, cols)
+            for p in existing_partitions(spark, path, fmt, cols, narrow)
         }
-        listed_keys = {_key(spec[c] for c in cols) for spec in (listed or [])}
+        listed_keys = {_key(spec[c] for c in cols) for spec in listed}
         day_keys = {_key([d])[0] for d in (days or [])}
         dt_at = cols.index("dt") if "dt" in cols else None
         wanted = {
@@ -212,10 +251,9 @@ def scan_raw_pages(spark: SparkSession, path: str, days=None, sources=None,
     Each JSON value may be one page object or an array of them; `[]` and `null`
     give no rows. Set `multi_line` for indented files holding one value each.
     """
-    reader = spark.read.schema(RAW_LANDING_SCHEMA).options(**_JSON_OPTIONS)
-    if multi_line:
-        reader = reader.option("multiLine", True)
-    df = reader.json(path).select(*RAW_LANDING_COLUMNS)
+    options = dict(_JSON_OPTIONS, **({"multiLine": "true"} if multi_line else {}))
+    df = read_partitions(spark, path, "json", RAW_LANDING_SCHEMA, BOARD_DAY, days, options)
+    df = df.select(*RAW_LANDING_COLUMNS)
     data_cols = [c for c in RAW_LANDING_COLUMNS if c not in BOARD_DAY]
     not_all_null = None
     for c in data_cols:
@@ -239,7 +277,8 @@ def scan_postings_jsonl(spark: SparkSession, path: str, days=None, sources=None,
                         schema: StructType = schemas.PARSED_POSTINGS) -> DataFrame:
     """Parsed postings read with a declared schema (never inferred), narrowed by
     run dates and board names; the folders' partition values prune the scan."""
-    df = spark.read.schema(_board_day_schema(schema)).options(**_JSON_OPTIONS).json(path)
+    df = read_partitions(spark, path, "json", _board_day_schema(schema), BOARD_DAY, days,
+                         _JSON_OPTIONS)
     return _narrow(df, days, sources).select(*[f.name for f in schema.fields])
 
 
@@ -257,7 +296,7 @@ def write_daily_snapshot(postings: DataFrame, path: str, days: Iterable | None =
 
 def scan_snapshot(spark: SparkSession, path: str, days=None, sources=None) -> DataFrame:
     """Stored normalized postings, narrowed by run dates and boards."""
-    df = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+    df = read_partitions(spark, path, "parquet", SNAPSHOT_SCHEMA, BOARD_DAY, days)
     return _narrow(df, days, sources).select(*schemas.SNAPSHOT_COLUMNS)
 
 
@@ -303,7 +342,10 @@ def scan_model_table(spark: SparkSession, path: str, table: str = "job", days=No
     """A stored model table at `path` (a folder partitioned by dt, or files holding a dt
     column), every run date unless `days` narrows it, with dt as a column."""
     schema = schemas.MODEL_SCHEMAS[table]
-    df = spark.read.schema(schema).parquet(path)
+    if days is not None and _partition_folders(spark, path, ["dt"]):
+        df = read_partitions(spark, path, "parquet", schema, ["dt"], days)
+    else:
+        df = spark.read.schema(schema).parquet(path)
     if days is not None:
         df = df.where(F.col("dt").isin([F.lit(d).cast("date") for d in days]))
     return df.select(*[f.name for f in schema.fields])
