@@ -34,9 +34,15 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df
 
 
+# Configuration tables: a handful of rows that are only joined or expanded.
+CONFIG_TABLES = frozenset({"job_boards"})
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table, checked against its declared schema when it has one."""
-    df = spread_small_scan(spark.read.parquet(table_path(root, name)))
+    df = spark.read.parquet(table_path(root, name))
+    if name not in CONFIG_TABLES:
+        df = spread_small_scan(df)
     declared = _DECLARED.get(name)
     if declared is None:
         return df
