@@ -23,7 +23,6 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -153,9 +152,11 @@ def replace_partitions(df: DataFrame, path: str, fmt: str, partition_cols: Seque
     holds, plus these, emptied when `df` has no rows for them: every partition in
     `listed`, and every stored partition whose `dt` is in `days`.
 
-    Rows are first range-partitioned on the partition columns followed by
-    `cluster_by`, so each task writes a contiguous slice: a large day is split over
-    several tasks and files, small days share tasks, and files come out sorted.
+    With `cluster_by`, rows are first rebalanced on the partition columns: adaptive
+    execution splits a partition that is too large over several tasks (a hot day or
+    board-day never lands in one task) and merges small ones, so files are neither
+    tiny nor huge; within a task rows are sorted by the partition columns and then
+    `cluster_by`, so files come out ordered for data skipping.
     Other partitions are left untouched. The set of partitions is small (boards times
     days), so it is gathered on the driver; the rows never are.
     """
@@ -181,25 +182,17 @@ def replace_partitions(df: DataFrame, path: str, fmt: str, partition_cols: Seque
     # The partitions written are observed during the write itself, so finding them
     # costs no extra pass over the data.
     seen = Observation("written_partitions")
-    source = df
     if cluster_by:
-        # Range bounds are sampled from the input before it is shuffled; keeping the
-        # input while it is sampled and written computes it once, not twice.
-        source.persist(StorageLevel.MEMORY_AND_DISK)
-        df = source.repartitionByRange(*cols, *cluster_by)
-    try:
-        observed = df.observe(seen, F.collect_set(F.struct(*cols)).alias("keys"))
-        (
-            observed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .options(**options)
-            .partitionBy(*cols)
-            .format(fmt)
-            .save(path)
-        )
-    finally:
-        if cluster_by:
-            source.unpersist()
+        df = df.hint("rebalance", *cols).sortWithinPartitions(*cols, *cluster_by)
+    observed = df.observe(seen, F.collect_set(F.struct(*cols)).alias("keys"))
+    (
+        observed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**options)
+        .partitionBy(*cols)
+        .format(fmt)
+        .save(path)
+    )
     present = {_key(k) for k in (seen.get.get("keys") or [])}
     data_schema = StructType([f for f in df.schema.fields if f.name not in cols])
     for key in sorted(wanted - present, key=lambda k: tuple("" if v is None else v for v in k)):
