@@ -25,6 +25,11 @@ from talentlake.schemas import EXTRACTED_POSTING_COLUMNS
 cloudpickle.register_pickle_by_value(markup)
 
 
+# Arrow batches handed to the parser are bounded in bytes as well as rows, since a page
+# can be large; a session that sets its own bound keeps it.
+ARROW_BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 64 * 1024 * 1024
+
 ICON_CARDS = "icon_cards"
 LIST_ITEMS = "list_items"
 HASHTAG_CARDS = "hashtag_cards"
@@ -103,6 +108,9 @@ def extract_records(pages: DataFrame, specs: Mapping[str, dict] | dict,
     (1-based position of the record within its page), then one column per field.
     Pages with null markup, an unknown layout or no match give no rows.
     """
+    session = pages.sparkSession
+    if session.conf.get(ARROW_BATCH_BYTES_CONF, None) is None:
+        session.conf.set(ARROW_BATCH_BYTES_CONF, str(ARROW_BATCH_BYTES))
     if layout_col is None:
         specs = {None: specs}
     keep = list(keep) if keep is not None else [c for c in pages.columns if c not in (html_col, layout_col)]
