@@ -19,13 +19,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from talentlake.functions import columns as C
 from talentlake.operators.extract import extract_postings
 from talentlake.operators.model import build_model
 from talentlake.operators.normalize import normalize_postings
 from talentlake.operators.pages import collect_day as collect_pages
-from talentlake.schemas import EXTRACTED_POSTING_COLUMNS
+from talentlake.schemas import EXTRACTED_POSTING_COLUMNS, PARSED_POSTINGS
 from talentlake.sources import lake
 
 
@@ -63,14 +64,14 @@ def parse_day(spark: SparkSession, boards: DataFrame, lake_root: str, days: Iter
     return read_parsed(spark, lake_root, days)
 
 
+# Parsed postings as the parse job stores them: the posting fields plus the page number.
+PARSED_WITH_PAGE = StructType(PARSED_POSTINGS.fields + [StructField("page", IntegerType())])
+
+
 def read_parsed(spark: SparkSession, lake_root: str, days=None) -> DataFrame:
     """Parsed postings as stored by `parse_day`, with their page numbers."""
-    from talentlake.schemas import PARSED_POSTINGS
-    from pyspark.sql.types import IntegerType, StructField, StructType
-
-    schema = StructType(PARSED_POSTINGS.fields + [StructField("page", IntegerType())])
     df = lake.scan_postings_jsonl(spark, lake.lake_path(lake_root, lake.SILVER_PARSED), days=days,
-                                  schema=schema)
+                                  schema=PARSED_WITH_PAGE)
     return df.select(*EXTRACTED_POSTING_COLUMNS)
 
 
@@ -106,4 +107,5 @@ def refresh_days(spark: SparkSession, pages: DataFrame, boards: DataFrame, lake_
 
 
 def gold_root(lake_root: str) -> str:
+    """Folder of the five model tables in a lake."""
     return posixpath.join(lake_root, lake.GOLD)
