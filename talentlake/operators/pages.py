@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.functions import columns as C
+from talentlake.operators.joins import broadcast_within
 from talentlake.schemas import RAW_PAGE_COLUMNS
 
 OK_STATUS = 200
-# Largest number of failed board-days whose bounds are broadcast to the pages; beyond
-# it the bounds meet the pages in a shuffle join instead.
-MAX_BROADCAST_BOUNDS = 200_000
 
 
 def page_manifest(boards: DataFrame) -> DataFrame:
@@ -69,8 +67,7 @@ def pages_before_failure(pages: DataFrame) -> DataFrame:
     # The bounds have one row per board-day with a failure. Counting them (a pass over
     # four narrow columns) proves their size before they are broadcast, so the pages
     # and their markup are never shuffled for this join.
-    if bounds.count() <= MAX_BROADCAST_BOUNDS:
-        bounds = F.broadcast(bounds)
+    bounds = broadcast_within(bounds)
     ok = keep_ok_pages(pages)
     joined = ok.join(bounds, ["source", "dt"], "left")
     page = F.col("page")
