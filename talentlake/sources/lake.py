@@ -350,7 +350,8 @@ def scan_model_history(spark: SparkSession, root: str, table: str = "job", days=
 
 
 class StoredModel:
-    """The five model tables read from a gold root."""
+    """The five model tables read from a gold root (all run dates, or `days`), e.g. to
+    search a lake: `search.model_listing_view(StoredModel(spark, gold_root))`."""
 
     def __init__(self, spark: SparkSession, root: str, days=None):
         for name in schemas.MODEL_SCHEMAS:
@@ -382,9 +383,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: str | Sequence[str] |
     writer.parquet(path)
 
 
-_VERSION = re.compile(r"/v(\d{10})/_SUCCESS$")
-
-
 def _versions(spark: SparkSession, path: str) -> list[int]:
     """Committed versions of a merged table: folders v<n> holding a _SUCCESS marker."""
     jvm = spark.sparkContext._jvm
