@@ -125,3 +125,25 @@ def test_scan_lake_files(spark):
     assert listed == {"a.txt": 3, "b.bin": 2}
     content = lake.scan_lake_files(spark, root, with_content=True).where(F.col("length") == 3)
     assert bytes(content.first().content) == b"abc"
+
+
+def test_scan_raw_pages_reads_indented_files(spark):
+    import json
+
+    root = scratch()
+    page = {"source": "A", "page": 1, "url": "u", "status_code": 200, "html": "<p>x</p>",
+            "collecting_date": "2026-11-17", "fetched_at": "2026-11-17T09:00:00.000000"}
+    layout = {
+        ("a", "2026-11-17", "one.json"): page,
+        ("a", "2026-11-17", "many.json"): [dict(page, page=2), dict(page, page=3)],
+        ("a", "2026-11-18", "empty.json"): [],
+        ("b", "2026-11-18", "failed.json"): None,
+    }
+    for (slug, day, name), value in layout.items():
+        folder = os.path.join(root, f"source_slug={slug}", f"dt={day}")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            json.dump(value, f, indent=4)
+    got = lake.scan_raw_pages(spark, root, multi_line=True)
+    assert sorted((r.source_slug, str(r.dt), r.page) for r in got.collect()) == [
+        ("a", "2026-11-17", 1), ("a", "2026-11-17", 2), ("a", "2026-11-17", 3)]
