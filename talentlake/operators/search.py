@@ -204,6 +204,13 @@ def date_bounds(listings: DataFrame) -> DataFrame:
     )
 
 
+def _shuffle_partitions(spark) -> int:
+    setting = spark.conf.get("spark.sql.shuffle.partitions", None)
+    if setting and setting.isdigit():
+        return int(setting)
+    return spark.sparkContext.defaultParallelism
+
+
 def sort_facets(facets: DataFrame, partitions: int | None = None) -> DataFrame:
     """Rank each facet's values by code point and return them ordered by facet, rank.
 
@@ -215,7 +222,7 @@ def sort_facets(facets: DataFrame, partitions: int | None = None) -> DataFrame:
     its partition.
     """
     spark = facets.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or _shuffle_partitions(spark)
     placed = (
         facets.select("facet", "value")
         .repartitionByRange(n, "facet", "value")
