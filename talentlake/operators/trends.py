@@ -6,9 +6,10 @@ reaches its reducer as one partial row per map task, never as its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentlake.operators.joins import broadcast_within
 from talentlake.operators.pages import collect_day
 
 # Accuracy of the salary quantile sketch: rank error at most 1/ACCURACY of the group.
@@ -67,3 +68,28 @@ def board_day_yield(pages: DataFrame, boards: DataFrame, postings: DataFrame) ->
         F.coalesce("pages_kept", F.lit(0)).cast("bigint").alias("pages_kept"),
         F.coalesce("cards", F.lit(0)).cast("bigint").alias("cards"),
     )
+
+
+def listing_changes(job: DataFrame) -> DataFrame:
+    """Turnover between consecutive stored run dates: per run date and job, 'new' when
+    the job was not listed on the previous run date, 'continuing' when it was, and
+    'gone' when it was listed on the previous run date but not on this one.
+
+    The run dates form a small table (one row per date), ranked in a single task to pair
+    each date with the one before it; the jobs themselves meet in one full outer join
+    on (dt, job_id), so no job list is gathered anywhere.
+    """
+    listed = job.select("dt", "job_id").distinct()
+    dates = listed.select("dt").distinct()
+    order = Window.orderBy("dt")
+    pairs = broadcast_within(dates.select("dt", F.lag("dt").over(order).alias("prev_dt")))
+    following = pairs.where(F.col("prev_dt").isNotNull()).select(
+        F.col("prev_dt").alias("dt"), F.col("dt").alias("next_dt"))
+    earlier = listed.join(following, "dt").select(
+        F.col("next_dt").alias("dt"), "job_id", F.lit(True).alias("was_listed"))
+    now = listed.withColumn("is_listed", F.lit(True))
+    both = now.join(earlier, ["dt", "job_id"], "full_outer").join(pairs, "dt", "left")
+    status = (F.when(F.col("is_listed") & F.col("was_listed"), F.lit("continuing"))
+              .when(F.col("is_listed"), F.lit("new"))
+              .otherwise(F.lit("gone")))
+    return both.select("dt", "job_id", "prev_dt", status.alias("status"))

@@ -471,3 +471,8 @@ def board_day_yield(spark: SparkSession, d: str) -> DataFrame:
     boards = _t(spark, d, "job_boards")
     postings = extract.extract_postings(pages.collect_day(raw, boards), boards)
     return trends.board_day_yield(raw, boards, postings)
+
+
+def listing_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Per run date and job: new, continuing, or gone since the previous run date."""
+    return trends.listing_changes(_t(spark, d, "job"))
