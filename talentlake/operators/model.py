@@ -158,3 +158,26 @@ def build_model(postings: DataFrame) -> ListingModel:
     still persist `kept_postings` once (see the model writer).
     """
     return model_from_kept(kept_postings(postings))
+
+
+def cross_post_groups(postings: DataFrame) -> DataFrame:
+    """Audit of cross-board deduplication: one row per posting whose (dt, title, company,
+    city) group holds more than one posting, with the group's size and whether this
+    posting is the one kept. Group sizes are counted with map-side combining and joined
+    back (a null city matches a null city), so no group is ever gathered in one place.
+    """
+    required = require_title_company(postings)
+    sizes = required.groupBy(*CROSS_BOARD_KEY).agg(F.count(F.lit(1)).alias("group_size")).where(
+        F.col("group_size") > 1)
+    s = sizes.alias("s")
+    p = required.alias("p")
+    cond = (
+        (F.col("p.dt") == F.col("s.dt")) & (F.col("p.title") == F.col("s.title"))
+        & (F.col("p.company") == F.col("s.company")) & F.col("p.city").eqNullSafe(F.col("s.city"))
+    )
+    members = p.join(s, cond).select("p.*", F.col("s.group_size").cast("bigint").alias("group_size"))
+    kept = dedup_across_sources(required).select("dt", "source", "job_id", F.lit(True).alias("kept"))
+    return members.join(kept, ["dt", "source", "job_id"], "left").select(
+        "dt", "title", "company", "city", "source", "job_id", "job_url", "group_size",
+        F.coalesce("kept", F.lit(False)).alias("kept"),
+    )

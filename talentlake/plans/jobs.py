@@ -476,3 +476,8 @@ def board_day_yield(spark: SparkSession, d: str) -> DataFrame:
 def listing_changes(spark: SparkSession, d: str) -> DataFrame:
     """Per run date and job: new, continuing, or gone since the previous run date."""
     return trends.listing_changes(_t(spark, d, "job"))
+
+
+def cross_post_groups(spark: SparkSession, d: str) -> DataFrame:
+    """Postings merged by cross-board deduplication, with group size and the kept one."""
+    return model.cross_post_groups(_normalized(spark, d))

@@ -111,3 +111,23 @@ def test_union_sources_pads_missing_columns(spark):
     got = model.union_sources([a, b])
     assert sorted(tuple(r) for r in got.select("title", "salary_rs", "seniority").collect()) == [
         ("x", 1.0, None), ("y", None, "Pleno")]
+
+
+def test_cross_post_groups_audit(spark):
+    parsed = read_table(spark, data_dir("odd"), "parsed_postings")
+    normalized = normalize.normalize_postings(parsed)
+    rows = model.cross_post_groups(normalized).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.dt, r.title, r.company, r.city), []).append(r)
+    assert groups
+    for members in groups.values():
+        assert len(members) == members[0].group_size > 1
+        assert sum(m.kept for m in members) == 1
+    kept = {(r.dt, r.source, r.job_id) for r in rows if r.kept}
+    deduped = {(r.dt, r.source, r.job_id) for r in
+               model.dedup_across_sources(model.require_title_company(normalized)).collect()}
+    assert kept <= deduped
+    required = model.require_title_company(normalized).collect()
+    counts = Counter((r.dt, r.title, r.company, r.city) for r in required)
+    assert {k for k, n in counts.items() if n > 1} == set(groups)
