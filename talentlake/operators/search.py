@@ -121,7 +121,9 @@ def filter_technology(listings: DataFrame, names: Sequence[str] | None) -> DataF
     if not names:
         return listings
     wanted = F.array(*[F.lit(n) for n in names])
-    return listings.where(F.exists("tech_stack", lambda t: F.array_contains(wanted, t)))
+    # True when a tag equals a chosen name; null (so dropped) when no tag does but the list
+    # holds a null, so null elements never match.
+    return listings.where(F.arrays_overlap("tech_stack", wanted))
 
 
 def filter_date_range(listings: DataFrame, start: _dt.date | str | None,
