@@ -47,9 +47,9 @@ def collect_tech_stack(named_bridge: DataFrame) -> DataFrame:
     Names are wrapped in a struct before collecting so null names are kept. A job's
     list is bounded by its own tags, so no group grows with the data.
     """
-    collected = F.collect_list(F.struct(F.col("technology_name").alias("name")))
-    return named_bridge.groupBy("dt", "job_id").agg(
-        F.sort_array(F.transform(collected, lambda s: s["name"])).alias("tech_stack")
+    collected = F.collect_list(F.struct(F.col("technology_name").alias("name"))).alias("named")
+    return named_bridge.groupBy("dt", "job_id").agg(collected).select(
+        "dt", "job_id", F.sort_array(F.col("named.name")).alias("tech_stack")
     )
 
 
