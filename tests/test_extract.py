@@ -176,3 +176,24 @@ def test_sql_table_function_matches_dataframe_extraction(spark):
     ).collect()
     want = extract.nav_links(df).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_malformed_pages_stay_linear():
+    import time
+
+    # Deliberately malformed markup, made up for the test.
+    pages = {
+        "stray lt": "<p>" + "a < b <= c <" * 30000,
+        "end tags without gt": "<p>" + "x </b y " * 30000,
+        "open comment": "<div><!-- " + "x" * 300000,
+        "deep spans": '<div class="cell-list">' + "<span>" * 20000 + "x" + "</span>" * 20000,
+        "deep divs": '<div class="cell-list">' + "<div>" * 20000 + "x",
+        "unclosed items": "<ul>" + '<li class="vaga">x' * 20000,
+        "unterminated quote": '<div class="cell-list"><a title="x>' + "t < 5 > 3 " * 20000,
+    }
+    specs = [markup.compile_spec(s) for s in (*extract.LAYOUT_SPECS.values(), extract.NAV_LINKS_SPEC)]
+    for name, page in pages.items():
+        started = time.perf_counter()
+        for spec in specs:
+            markup.extract(page, spec)
+        assert time.perf_counter() - started < 10, name
