@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from talentlake.functions import markup
+from talentlake.operators.joins import broadcast_within
 from talentlake.operators.pages import keep_ok_pages
 from talentlake.schemas import EXTRACTED_POSTING_COLUMNS
 
@@ -199,6 +200,7 @@ def board_pages(pages: DataFrame, boards: DataFrame, layouts: Sequence[str] | No
     reg = boards.select(F.col("name").alias("source"), "layout", site_root(F.col("url")).alias("root"))
     if layouts is not None:
         reg = reg.where(F.col("layout").isin(list(layouts)))
+    reg = broadcast_within(reg)
     return keep_ok_pages(pages).join(reg, "source", "inner").select(
         "source", "dt", "page", "collecting_date", "layout", "root", "html"
     )

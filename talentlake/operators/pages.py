@@ -83,7 +83,7 @@ def in_manifest(pages: DataFrame, boards: DataFrame) -> DataFrame:
     The manifest is one row per configured page, so it is small next to the pages;
     the semi join keeps every matching response, repeats included.
     """
-    manifest = page_manifest(boards).select("source", F.col("page").alias("m_page"))
+    manifest = broadcast_within(page_manifest(boards).select("source", F.col("page").alias("m_page")))
     cond = (pages["source"] == manifest["source"]) & pages["page"].eqNullSafe(manifest["m_page"])
     return pages.join(manifest, cond, "left_semi")
 
