@@ -9,12 +9,8 @@ if ROOT not in sys.path:
 
 
 def data_dir(name: str) -> str:
-    """A table folder under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    base = os.environ["TEST_DATA_DIR"]
-    if name == "odd":
-        return os.path.join(os.path.dirname(base.rstrip("/")), "odd") if not os.path.isdir(
-            os.path.join(base, "odd")) else os.path.join(base, "odd")
-    return os.path.join(base, name)
+    """A table folder under TEST_DATA_DIR: sf0.001, sf0.01, sf0.1 or odd."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
