@@ -14,9 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 8 * 1024 * 1024
-# A run of ASCII symbols after an ASCII letter or digit is a token run of its own. Parting
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"  # which lower-casing and Unicode normalisation turn into single letters
+# A run of ASCII symbols after a letter or digit is a token run of its own. Parting
 # it leaves the ids as they are, and far fewer distinct words to encode.
-TRAILING_SYMBOLS = r"([A-Za-z0-9])([#*$%&|.,!?]+)(\s|$)"
+TRAILING_SYMBOLS = rf"([{LETTERS}0-9])([#*$%&|.,!?]+)(\s|$)"
 MOST_KNOWN_WORDS = 500_000
 
 
@@ -37,14 +38,14 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.R
             start = stop
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts in one array, and where each text's words end. Null has none."""
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of all texts, and the words of all texts as positions among these with the end of each text.
+
+    White space at either end of a text gives an empty word; null gives one as well.
+    """
     lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    flat = lists.flatten()
-    real = pc.greater(pc.binary_length(flat), 0)
-    upto = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False), dtype=np.int64)])
-    ends = np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64)
-    return flat.filter(real), upto[ends]
+    coded = lists.flatten().dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64)
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -60,9 +61,11 @@ def documents(values: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
 
 
 class WordTokenizer:
-    """Token ids by a tokenizer that never joins what white space parts.
+    """Token ids by a tokenizer whose model marks the ends of words and ignores white space.
 
-    Texts are split at white space, and each distinct word is encoded once.
+    Texts are split at white space, and each distinct word is encoded once. Words of
+    Latin letters alone, the bulk of most texts, are encoded in lower case and in one go:
+    as each is one word to the tokenizer too, the marks tell where its ids end.
     """
 
     def __init__(self, path: str):
@@ -70,6 +73,9 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -77,26 +83,42 @@ class WordTokenizer:
         self.lengths = self.starts = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _store(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        starts = len(self.ids) + np.cumsum(lengths) - lengths
+        self.ids = np.concatenate([self.ids, ids])
+        return starts
+
+    def _add(self, words: pa.Array, starts: np.ndarray, lengths: np.ndarray) -> None:
+        self.known = pa.concat_arrays([self.known, words])
+        self.starts = np.concatenate([self.starts, starts])
+        self.lengths = np.concatenate([self.lengths, lengths])
+
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Positions of these distinct words among the known ones."""
         if len(self.known) > MOST_KNOWN_WORDS:
             self._forget()
         new = words.filter(pc.invert(pc.is_in(words, value_set=self.known)))
-        if len(new):
-            coded = self.tokenizer.encode(new.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(new))
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, np.array(coded.ids, np.uint32)])
-            self.known = pa.concat_arrays([self.known, new])
+        plain = pc.match_substring_regex(new, f"^[{LETTERS}]+$")
+        if len(letters := new.filter(plain)):
+            folded = pc.utf8_lower(letters).dictionary_encode()
+            count = len(folded.dictionary)
+            lines = pa.ListArray.from_arrays(pa.array([*range(0, count, 100), count], pa.int32()), folded.dictionary)
+            coded = self.tokenizer.encode_batch_fast(pc.binary_join(lines, " ").to_pylist(), add_special_tokens=False)
+            ids = np.fromiter(itertools.chain.from_iterable(c.ids for c in coded), np.uint32)
+            lengths = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+            place = folded.indices.to_numpy()
+            self._add(letters, self._store(ids, lengths)[place], lengths[place])
+        if len(others := new.filter(pc.invert(plain))):
+            coded = self.tokenizer.encode(others.to_numpy(zero_copy_only=False).tolist(), is_pretokenized=True, add_special_tokens=False)
+            lengths = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(others))
+            self._add(others, self._store(np.array(coded.ids, np.uint32), lengths), lengths)
         return pc.index_in(words, value_set=self.known).to_numpy().astype(np.int64)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and where each text's ids end."""
         texts = pc.replace_substring_regex(pc.fill_null(texts, ""), TRAILING_SYMBOLS, r"\1 \2\3")
-        words, word_ends = split_words(texts)
-        coded = words.dictionary_encode()
-        word = self._learn(coded.dictionary)[coded.indices.to_numpy()]
+        distinct, places, word_ends = split_words(texts)
+        word = self._learn(distinct)[places]
         lengths = self.lengths[word]
         ends = np.concatenate([[0], np.cumsum(lengths)])[word_ends]
         ids = self.ids[spread(self.starts[word], lengths)]
