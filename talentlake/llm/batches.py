@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import itertools
 import os
 from collections.abc import Iterator
@@ -83,36 +82,47 @@ class WordTokenizer:
         self.lengths = self.starts = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _store(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, ids])
-        return starts
-
-    def _add(self, words: pa.Array, starts: np.ndarray, lengths: np.ndarray) -> None:
-        self.known = pa.concat_arrays([self.known, words])
-        self.starts = np.concatenate([self.starts, starts])
-        self.lengths = np.concatenate([self.lengths, lengths])
+    @classmethod
+    def shared(cls, path: str) -> WordTokenizer:
+        """The worker's own tokenizer; its next tasks find it with the words it has learned."""
+        if getattr(cls, "shared_path", None) != path:
+            cls.shared_tokenizer, cls.shared_path = cls(path), path
+        return cls.shared_tokenizer
+
+    def _encode_letters(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and for each word where its ids start and how many they are."""
+        folded = pc.utf8_lower(words).dictionary_encode()
+        count = len(folded.dictionary)
+        lines = pa.ListArray.from_arrays(pa.array([*range(0, count, 100), count], pa.int32()), folded.dictionary)
+        coded = self.tokenizer.encode_batch_fast(pc.binary_join(lines, " ").to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(itertools.chain.from_iterable(c.ids for c in coded), np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        place = folded.indices.to_numpy()
+        return ids, np.concatenate([[0], ends])[place], np.diff(ends, prepend=0)[place]
+
+    def _encode_any(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        coded = self.tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words))
+        return np.array(coded.ids, np.uint32), np.cumsum(lengths) - lengths, lengths
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Positions of these distinct words among the known ones."""
         if len(self.known) > MOST_KNOWN_WORDS:
             self._forget()
-        new = words.filter(pc.invert(pc.is_in(words, value_set=self.known)))
-        plain = pc.match_substring_regex(new, f"^[{LETTERS}]+$")
-        if len(letters := new.filter(plain)):
-            folded = pc.utf8_lower(letters).dictionary_encode()
-            count = len(folded.dictionary)
-            lines = pa.ListArray.from_arrays(pa.array([*range(0, count, 100), count], pa.int32()), folded.dictionary)
-            coded = self.tokenizer.encode_batch_fast(pc.binary_join(lines, " ").to_pylist(), add_special_tokens=False)
-            ids = np.fromiter(itertools.chain.from_iterable(c.ids for c in coded), np.uint32)
-            lengths = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
-            place = folded.indices.to_numpy()
-            self._add(letters, self._store(ids, lengths)[place], lengths[place])
-        if len(others := new.filter(pc.invert(plain))):
-            coded = self.tokenizer.encode(others.to_numpy(zero_copy_only=False).tolist(), is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(others))
-            self._add(others, self._store(np.array(coded.ids, np.uint32), lengths), lengths)
-        return pc.index_in(words, value_set=self.known).to_numpy().astype(np.int64)
+        place = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        plain = pc.match_substring_regex(words.take(pa.array(new)), f"^[{LETTERS}]+$").to_numpy(zero_copy_only=False)
+        for rows, encode in ((new[plain], self._encode_letters), (new[~plain], self._encode_any)):
+            if len(rows):
+                place[rows] = len(self.known) + np.arange(len(rows))
+                added = words.take(pa.array(rows))
+                ids, starts, lengths = encode(added)
+                self.known = pa.concat_arrays([self.known, added])
+                self.starts = np.concatenate([self.starts, len(self.ids) + starts])
+                self.lengths = np.concatenate([self.lengths, lengths])
+                self.ids = np.concatenate([self.ids, ids])
+        return place
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and where each text's ids end."""
@@ -123,8 +133,3 @@ class WordTokenizer:
         ends = np.concatenate([[0], np.cumsum(lengths)])[word_ends]
         ids = self.ids[spread(self.starts[word], lengths)]
         return np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
-
-
-@functools.lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)

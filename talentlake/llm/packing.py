@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentlake.llm.batches import arrow_schema, documents, text_slices, word_tokenizer
+from talentlake.llm.batches import WordTokenizer, arrow_schema, documents, text_slices
 
 SMALLEST_CLASS = 32  # pieces of at most capacity / 32 ids follow each other
 SLACK = 1 / 32  # of a place that a piece may leave empty
@@ -100,7 +100,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: i
         return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
     for batch in text_slices(batches, "text"):
-        ids, ends = word_tokenizer(path).encode(batch["text"], end_id)
+        ids, ends = WordTokenizer.shared(path).encode(batch["text"], end_id)
         for doc_id, own in zip(batch["id"].to_pylist(), documents(ids, ends)):
             start = 0
             for length, k in cut(len(own), capacity):

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.llm import exact_dedup, mixing, packing, quality_rules, sharding, token_files
+from talentlake.llm import exact_dedup, html_extraction, language_id, mixing, packing, quality_classifier, quality_rules
+from talentlake.llm import sharding, token_files
 from talentlake.llm.text import whole_text
 from talentlake.session import fresh_folder
 from talentlake.sources.tables import table_path
@@ -28,6 +29,13 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How good every document is, by its text, by what is known about its page, and by both."""
+    docs = _read(spark, tables, "documents")
+    model = quality_classifier.train(docs, _read(spark, tables, "labels"))
+    return quality_classifier.score(docs, model).withColumn("kept", F.col("score") >= 0.5)
+
+
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's statistics and whether the quality rules keep it."""
     verdicts = quality_rules.judge(_read(spark, tables, "documents"), _read(spark, tables, "labels"))
@@ -35,6 +43,18 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
                            "base_failed", "kept", "broken_rules")
 
 
+def held_out() -> Column:
+    """Whether a document is kept from the language model's training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, by a model that learns from three quarters of the labelled ones."""
+    docs = _read(spark, tables, "documents")
+    model = language_id.train(docs, F.when(~held_out(), F.col("lang")))
+    return language_id.identify(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into sequences of 2,048 ids: one row per piece."""
     pieces = packing.pack_documents(_read(spark, tables, "documents"), tokenizer_path())
@@ -68,6 +88,12 @@ def sharded_documents(spark: SparkSession, tables: str, shards: int = 8) -> Data
         "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long"), grown.alias("grown_shard"))
 
 
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    texts = html_extraction.extract_text(_read(spark, tables, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the copy that stays of its text."""
     return exact_dedup.copy_groups(_read(spark, tables, "documents"))

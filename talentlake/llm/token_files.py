@@ -30,15 +30,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from talentlake.llm.batches import arrow_schema, documents, text_slices, word_tokenizer
+from talentlake.llm.batches import WordTokenizer, arrow_schema, documents, text_slices
 
-ROUNDS = 8
-RULES_PER_ROUND = 1024
+ROUNDS = 6
+RULES_PER_ROUND = 2048
 LEAST_COUNT = 8  # a rule takes about the room of three symbols
 SEGMENT = ("task long, start long, tokens long, doc_ids array<{id}>, token_ends binary, first_rule long, "
            "rules binary, rule_lengths binary, symbols binary")
 
 
+def _pairs(symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The symbols at these positions and the next ones, as one number for each pair."""
+    return (symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1]
+
+
 def _frequent_pairs(keys: np.ndarray) -> np.ndarray:
     """The pairs that occur often, most frequent first."""
     keys = np.sort(keys)
@@ -71,23 +76,25 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     The ids of each document end where `ends` says. Each round replaces many frequent
     pairs at once, chosen so that their occurrences never overlap.
     """
-    symbols = ids.astype(np.uint64)
+    symbols = ids.astype(np.uint32)
     last = np.zeros(len(ids), bool)
     last[ends[np.diff(ends, prepend=0) > 0] - 1] = True
     first = next_rule = int(ids.max()) + 1 if len(ids) else 1
     rules: list[int] = []
     for _ in range(ROUNDS):
-        keys = (symbols[:-1] << np.uint64(32)) | symbols[1:]
-        chosen = np.array(_compatible(_frequent_pairs(keys[~last[:-1]])), np.uint64)
+        inside = np.flatnonzero(~last)
+        chosen = np.array(_compatible(_frequent_pairs(_pairs(symbols, inside))), np.uint64)
         if not len(chosen):
             break
+        side = np.zeros(next_rule, np.uint8)
+        side[chosen >> np.uint64(32)] = 1
+        side[chosen & np.uint64(0xFFFFFFFF)] = 2
+        sides = side[symbols]
+        maybe = np.flatnonzero((sides[:-1] == 1) & (sides[1:] == 2) & ~last[:-1])
         order = np.argsort(chosen)
-        # Most neighbours are in no rule: ask for the left symbol first.
-        is_left = np.zeros(next_rule, bool)
-        is_left[(chosen >> np.uint64(32)).astype(np.int64)] = True
-        maybe = np.flatnonzero(is_left[symbols[:-1].astype(np.int64)] & ~last[:-1])
-        place = np.minimum(np.searchsorted(chosen[order], keys[maybe]), len(chosen) - 1)
-        hit = chosen[order][place] == keys[maybe]
+        pairs = _pairs(symbols, maybe)
+        place = np.minimum(np.searchsorted(chosen, pairs, sorter=order), len(chosen) - 1)
+        hit = chosen[order][place] == pairs
         at = maybe[hit]
         symbols[at] = next_rule + order[place[hit]]
         last[at] = last[at + 1]
@@ -97,7 +104,7 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         rules += chosen.tolist()
         next_rule += len(chosen)
     pairs = np.array(rules, np.uint64)
-    return (symbols.astype(np.uint32),
+    return (symbols,
             np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32), first)
 
 
@@ -139,7 +146,7 @@ def _numbers(values: pa.Scalar) -> np.ndarray:
 def _write(batches: Iterator[pa.RecordBatch], path: str, end_id: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     task, start = TaskContext.get().partitionId(), 0
     for batch in text_slices(batches, "text"):
-        ids, ends = word_tokenizer(path).encode(batch["text"], end_id)
+        ids, ends = WordTokenizer.shared(path).encode(batch["text"], end_id)
         symbols, rules, first = compress(ids, ends)
         row = [task, start, len(ids), batch["id"].to_pylist(), _binary(ends), first, _binary(rules),
                _binary(rule_lengths(rules, first)), _binary(symbols)]
