@@ -14,56 +14,27 @@ that id, one stays.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from talentlake.llm.bloom import BITMAPS, ask_filter, bit_table, cells
 from talentlake.llm.text import fold_ascii, whole_text
 
-BITMAP_BITS = 32768  # bits of one bitmap made by bitmap_construct_agg
-HASHES = 2
-
 
 def text_digest(text: Column) -> Column:
     """SHA-256 (lower-case hex) of the normalised text in UTF-8."""
     return F.sha2(fold_ascii(whole_text(text)), 256)
 
 
-def _cells(digest: Column, bitmaps: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(digest, F.lit(i)), F.lit(bitmaps * BITMAP_BITS)) for i in range(HASHES)]
-
-
-def repeated_cells(digests: DataFrame, bitmaps: int = 2048) -> DataFrame:
-    """First pass: the filter's cells that several rows of `digest` hit, as bitmaps.
-
-    At most `bitmaps` rows of 4 KB each (8 MB by default).
-    """
-    hits = digests.select(F.explode(F.array_distinct(F.array(*_cells(F.col("digest"), bitmaps)))).alias("cell"))
-    repeated = hits.groupBy("cell").count().where("count > 1")
-    return repeated.groupBy(F.expr(f"cell div {BITMAP_BITS}").alias("bitmap")).agg(
-        F.bitmap_construct_agg(F.col("cell") % BITMAP_BITS).alias("bits"))
-
-
-def mark_suspects(rows: DataFrame, bitmaps: int = 2048) -> DataFrame:
-    """Second pass: add `suspect`, false only for rows whose `digest` is surely unique."""
-    cells = repeated_cells(rows.select("digest"), bitmaps)
-    found = []
-    for i, cell in enumerate(_cells(F.col("digest"), bitmaps)):
-        side = cells.select(F.col("bitmap").alias(f"bitmap_{i}"), F.col("bits").alias(f"bits_{i}"))
-        rows = rows.withColumn(f"cell_{i}", cell)
-        # Bounded: at most `bitmaps` rows of 4 KB.
-        rows = rows.join(F.broadcast(side), F.expr(f"cell_{i} div {BITMAP_BITS}") == F.col(f"bitmap_{i}"), "left")
-        at = F.col(f"cell_{i}") % BITMAP_BITS
-        byte = F.conv(F.hex(F.substring(f"bits_{i}", F.expr(f"cell_{i} % {BITMAP_BITS} div 8 + 1"), F.lit(1))), 16, 10)
-        found.append(F.coalesce(F.getbit(byte.cast("int"), (at % 8).cast("int")) == 1, F.lit(False)))
-    suspect = reduce(Column.__and__, found)
-    return rows.withColumn("suspect", suspect).drop(
-        *[f"{name}_{i}" for i in range(HASHES) for name in ("cell", "bitmap", "bits")])
+def mark_suspects(rows: DataFrame, bitmaps: int = BITMAPS) -> DataFrame:
+    """Add `suspect`, false only for rows whose `digest` is surely unique."""
+    hits = rows.select(F.explode(F.array_distinct(F.array(*cells(F.col("digest"), bitmaps)))).alias("cell"))
+    repeated = bit_table(hits.groupBy("cell").count().where("count > 1"))
+    return ask_filter(rows, "digest", repeated, "suspect", bitmaps)
 
 
-def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bitmaps: int = 2048) -> DataFrame:
+def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bitmaps: int = BITMAPS) -> DataFrame:
     """One row per input row: id, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     An empty table gives an empty table; other columns are ignored.
@@ -84,7 +55,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return single.unionAll(compared).withColumnRenamed("digest", "text_sha256")
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bitmaps: int = 2048) -> DataFrame:
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bitmaps: int = BITMAPS) -> DataFrame:
     """The rows that stay, with all their columns.
 
     Only suspects are shuffled, and of each group of copies every task sends one row.

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.llm import exact_dedup, html_extraction, language_id, mixing, packing, quality_classifier, quality_rules
-from talentlake.llm import sharding, token_files
+from talentlake.llm import exact_dedup, html_extraction, language_id, mixing, ngram_join, packing
+from talentlake.llm import quality_classifier, quality_rules, sharding, token_files
 from talentlake.llm.text import whole_text
 from talentlake.session import fresh_folder
 from talentlake.sources.tables import table_path
@@ -55,6 +55,11 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return language_id.identify(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.near_duplicates(_read(spark, tables, "documents"), width=3, percent=90)
+
+
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into sequences of 2,048 ids: one row per piece."""
     pieces = packing.pack_documents(_read(spark, tables, "documents"), tokenizer_path())
