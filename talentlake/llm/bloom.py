@@ -46,3 +46,14 @@ def ask_filter(rows: DataFrame, key_col: str, table: DataFrame, answer: str, bit
         found.append(F.coalesce(bit == 1, F.lit(False)))
     return rows.withColumn(answer, reduce(Column.__and__, found)).drop(
         *[f"_{name}_{i}" for i in range(HASHES) for name in ("cell", "bitmap", "bits")])
+
+
+def drop_keys(rows: DataFrame, key_col: str, keys: DataFrame) -> DataFrame:
+    """The rows whose key isn't in `keys` (a single column), with all their columns.
+
+    Rows that the filter clears aren't shuffled. Rows with a null key stay.
+    """
+    kept = rows.select(F.struct("*").alias("row"), F.col(key_col).alias("key"))
+    asked = ask_filter(kept, "key", key_filter(keys, keys.columns[0]), "maybe")
+    checked = asked.where("maybe").join(keys.toDF("dropped"), F.col("key") == F.col("dropped"), "left_anti")
+    return asked.where("not maybe").select("row.*").unionAll(checked.select("row.*"))

@@ -88,6 +88,23 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return state.select("source", "source_size", "target", "repeats", (F.col("below") + nearer).alias("below"))
 
 
+def _hash(id_col: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("mix")), 64 - LEVEL_BITS * LEVELS)
+
+
+def _copies(most_repeats: int) -> Column:
+    return F.least(F.col("repeats") + (F.col("hash") < F.col("below")).cast("long"), F.lit(most_repeats))
+
+
+def _measure(docs: DataFrame, weights: Sequence[float], share: float, most_repeats: int, id_col: str, text_col: str,
+             source_col: str) -> tuple[DataFrame, DataFrame]:
+    """The size, source and hash of each document, and the thresholds `of` each source."""
+    sized = docs.select(F.col(id_col), F.col(source_col).cast("string").alias("source"),
+                        word_count(F.col(text_col)).alias("size"), _hash(id_col).alias("hash")).checkpoint()
+    limits = thresholds(sized, source_targets(sized, weights, share, most_repeats))
+    return sized, limits.withColumnRenamed("source", "of").checkpoint()
+
+
 def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.0, most_repeats: int = 2,
         id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """One row per document: id, `size` in words, its source's `source_size` and `target`, and `copies`.
@@ -95,12 +112,17 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.0, most_repe
     The mix holds `share` times all words. Null texts have no words, a null source is a
     source of its own, and rows that share an id are taken alike. Reruns agree.
     """
-    key = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("mix")), 64 - LEVEL_BITS * LEVELS)
-    sized = docs.select(F.col(id_col), F.col(source_col).cast("string").alias("source"),
-                        word_count(F.col(text_col)).alias("size"), key.alias("hash")).checkpoint()
-    targets = source_targets(sized, weights, share, most_repeats)
-    limits = thresholds(sized, targets).withColumnRenamed("source", "of")
+    sized, limits = _measure(docs, weights, share, most_repeats, id_col, text_col, source_col)
     # One row per source.
     return sized.join(F.broadcast(limits), F.col("source").eqNullSafe(F.col("of"))).select(
-        id_col, "size", "source_size", "target",
-        F.least(F.col("repeats") + (F.col("hash") < F.col("below")).cast("long"), F.lit(most_repeats)).alias("copies"))
+        id_col, "size", "source_size", "target", _copies(most_repeats).alias("copies"))
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float], share: float = 1.0, most_repeats: int = 2,
+                    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mix itself: each document with all its columns, as often as `mix` takes it."""
+    _, limits = _measure(docs, weights, share, most_repeats, id_col, text_col, source_col)
+    rows = docs.select(F.struct("*").alias("doc"), F.col(source_col).cast("string").alias("source"),
+                       _hash(id_col).alias("hash"))
+    taken = rows.join(F.broadcast(limits), F.col("source").eqNullSafe(F.col("of")))  # one row per source
+    return taken.select("doc", F.explode(F.array_repeat(F.lit(0), _copies(most_repeats).cast("int")))).select("doc.*")
