@@ -34,16 +34,19 @@ SPACE = 32
 CALIBRATION_SHARE = 5  # one labelled text of so many is kept for the temperature
 
 
-@functools.cache
-def _is_letter() -> np.ndarray:
+def letter_table() -> np.ndarray:
+    """For each code point, whether it is a letter."""
     return np.array([unicodedata.category(chr(c))[0] == "L" for c in range(sys.maxunicode + 1)])
 
 
-def ngram_features(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, the feature of every n-gram in it; none if it has no letter."""
+def ngram_features(texts: pa.Array, letters: np.ndarray) -> Iterator[np.ndarray]:
+    """For each text, the feature of every n-gram in it; none if it has no letter.
+
+    `letters` is the `letter_table`.
+    """
     for text in pc.utf8_lower(pc.fill_null(texts, "")).to_numpy(zero_copy_only=False):
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        letter = _is_letter()[points]
+        letter = letters[points]
         keep = letter | np.concatenate([[False], letter[:-1]])
         c = np.where(letter, points, SPACE)[keep].astype(np.uint32)
         if not len(c):
@@ -125,8 +128,9 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[str], alpha: flo
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    letters = letter_table()
     for batch in text_slices(batches, "text"):
-        counted = [np.unique(f, return_counts=True) for f in ngram_features(batch["text"])]
+        counted = [np.unique(f, return_counts=True) for f in ngram_features(batch["text"], letters)]
         yield pa.RecordBatch.from_arrays(
             [batch["class"], *(pa.array([part.astype("<u4").tobytes() for part in parts], pa.binary())
                                for parts in zip(*counted))], ["class", "features", "counts"])
@@ -151,8 +155,9 @@ def train(docs: DataFrame, label: Column, most_per_language: int = 1000, id_col:
 
 
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    letters = letter_table()
     for batch in text_slices(batches, "text"):
-        found = [model.predict(f) for f in ngram_features(batch["text"])]
+        found = [model.predict(f) for f in ngram_features(batch["text"], letters)]
         yield pa.RecordBatch.from_arrays(
             [batch["id"].cast(schema[0].type), *(pa.array(x, f.type) for x, f in zip(zip(*found), list(schema)[1:]))],
             schema=schema)

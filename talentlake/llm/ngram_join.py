@@ -71,7 +71,6 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield np.unique(shingles)
 
 
-@functools.cache
 def band_starts(percent: int) -> np.ndarray:
     """The smallest size in each band: a set linked to one of band i lies in i - 1, i or i + 1."""
     starts = [1]
@@ -80,14 +79,16 @@ def band_starts(percent: int) -> np.ndarray:
     return np.array(starts)
 
 
-def candidate_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+def candidate_keys(shingles: np.ndarray, percent: int, starts: np.ndarray) -> np.ndarray:
     """The keys of a set, of which any linked but different set has at least one.
 
+    `starts` are the `band_starts` of the percentage.
+
     Parts without a shingle would give keys that many sets have. So a set with an empty
     part is also cut by another hash of its shingles: if two sets are equal in an empty
     part alone, both are cut anew.
     """
-    starts, keys = band_starts(percent), []
+    keys = []
     band = int(np.searchsorted(starts, len(shingles), "right")) - 1
     for tile in (band, band + 1):  # with sets up to the size of its own band, and of the next
         parts = int(starts[tile + 1] - 1) * (100 - percent) // percent + 1
@@ -109,13 +110,14 @@ def candidate_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    starts = band_starts(percent)
     for batch in text_slices(batches, "text"):
         sizes, sets, keys = [], [], []
         for shingles in shingle_sets(batch["text"], width):
             sizes.append(len(shingles))
             sums = [int(mix(shingles + np.uint64(s)).sum(dtype=np.uint64)) for s in (11, 12)]
             sets.append(f"{len(shingles)}-{sums[0]:x}-{sums[1]:x}")
-            keys.append(candidate_keys(shingles, percent).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
+            keys.append(candidate_keys(shingles, percent, starts).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
         lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), np.concatenate(keys))
         columns = [batch["id"], pa.array(sizes, pa.int64()), pa.array(sets), lists]
         yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema)], schema=schema)
@@ -127,8 +129,8 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int, schema: pa.Schema) -> I
         yield pa.RecordBatch.from_arrays([*(batch[f.name].cast(f.type) for f in list(schema)[:-1]), sets], schema=schema)
 
 
-def linked_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all sets which any links connect; the positions of two sets each."""
+def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A group number for each set, equal for sets that links connect."""
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = np.array([len(sets[i]) for i in order])
     bitmaps = np.zeros((len(sets), BITMAP_WORDS * 64), np.uint8)
@@ -143,21 +145,29 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, in
         only = np.bitwise_count(bitmaps[i] & ~bitmaps[near]).sum(axis=1, dtype=np.int64)
         other = np.bitwise_count(bitmaps[near] & ~bitmaps[i]).sum(axis=1, dtype=np.int64)
         most = np.minimum(sizes[i] - only, sizes[near] - other)
-        for j in near[100 * most >= percent * (sizes[i] + sizes[near] - most)]:
-            if group[j] == group[i]:
-                continue
+        hopeful = near[100 * most >= percent * (sizes[i] + sizes[near] - most)]
+        while len(hopeful):
+            j, hopeful = hopeful[0], hopeful[1:]
             shared = len(np.intersect1d(sets[order[i]], sets[order[j]], assume_unique=True))
             if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
                 group[group == group[j]] = group[i]
-                yield order[i], order[j]
+                hopeful = hopeful[group[hopeful] != group[i]]
+    found = np.empty_like(group)
+    found[order] = group
+    return found
 
 
 def _compare(batches: Iterator[pa.RecordBatch], percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Links within each tile; the rows of a tile follow each other."""
+    """Each set of a tile with the smallest id that links lead to there; a tile's rows follow each other."""
     rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("tile", "id", "shingles"))))
     for _, members in itertools.groupby(rows, key=lambda r: r[0]):
         ids, sets = zip(*((r[1], np.frombuffer(r[2], np.uint64)) for r in members))
-        if links := [(ids[i], ids[j]) for i, j in linked_pairs(sets, percent)]:
+        groups = linked_groups(sets, percent).tolist()
+        least: dict[int, object] = {}
+        for own, group in zip(ids, groups):
+            least[group] = min(own, least.get(group, own))
+        links = [(own, least[group]) for own, group in zip(ids, groups) if own != least[group]]
+        if links:
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*links), schema)], schema=schema)
 
 
@@ -197,9 +207,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     first = F.row_number().over(Window.partitionBy("set").orderBy("id"))
     single = stored.where("size > 0 and id is not null").withColumn("rank", first).where("rank = 1")
     keyed = single.select("id", F.explode("keys").alias("key"))
-    chained = keyed.select("id", F.lag("id").over(Window.partitionBy("key").orderBy("id")).alias("before"))
-    clusters = connected_components(chained.where("before is not null").select(
-        F.col("id").alias("a"), F.col("before").alias("b"))).checkpoint()
+    least = F.first("id").over(Window.partitionBy("key").orderBy("id"))
+    clusters = connected_components(keyed.select(F.col("id").alias("a"), least.alias("b"))).checkpoint()
 
     members = clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")).join(
         stored.select("id", "size"), "id")
