@@ -62,6 +62,7 @@ def posting_preference() -> list[Column]:
         F.col("title").asc_nulls_last(),
         F.col("company").asc_nulls_last(),
         F.col("city").asc_nulls_last(),
+        F.col("dt").desc_nulls_last(),
     ]
 
 

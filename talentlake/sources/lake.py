@@ -145,12 +145,13 @@ def _key(values: Iterable) -> tuple:
 
 
 def replace_partitions(df: DataFrame, path: str, fmt: str, partition_cols: Sequence[str],
-                       days: Iterable | None = None, listed: Iterable[Mapping] | None = None,
+                       days: Iterable | None = None, boards: Iterable[str] | None = None,
                        options: Mapping[str, str] | None = None,
                        cluster_by: Sequence[str] = ()) -> None:
     """Write `df` partitioned by `partition_cols`, replacing exactly the partitions it
-    holds, plus these, emptied when `df` has no rows for them: every partition in
-    `listed`, and every stored partition whose `dt` is in `days`.
+    holds, plus these, emptied when `df` has no rows for them: every stored partition
+    whose `dt` is in `days`, and with `boards`, only those of these board folders. Only
+    the folders of these days are listed.
 
     With `cluster_by`, rows are first rebalanced on the partition columns: adaptive
     execution splits a partition that is too large over several tasks (a hot day or
@@ -164,21 +165,12 @@ def replace_partitions(df: DataFrame, path: str, fmt: str, partition_cols: Seque
     options = dict(options or {})
     cols = list(partition_cols)
     wanted: set[tuple] = set()
-    if listed or days is not None:
+    if days is not None:
         # Only partitions already stored need emptying; one that is not there is empty.
-        listed = list(listed or [])
-        narrow = None if listed or "dt" not in cols else days
-        stored = {
-            _key(None if v == "__HIVE_DEFAULT_PARTITION__" else v for v in p)
-            for p in existing_partitions(spark, path, fmt, cols, narrow)
-        }
-        listed_keys = {_key(spec[c] for c in cols) for spec in listed}
-        day_keys = {_key([d])[0] for d in (days or [])}
-        dt_at = cols.index("dt") if "dt" in cols else None
-        wanted = {
-            k for k in stored
-            if k in listed_keys or (dt_at is not None and k[dt_at] in day_keys)
-        }
+        wanted = {_key(p) for p in existing_partitions(spark, path, fmt, cols, list(days))}
+        if boards is not None:
+            within = set(boards)
+            wanted = {k for k in wanted if k[cols.index("source_slug")] in within}
     # The partitions written are observed during the write itself, so finding them
     # costs no extra pass over the data.
     seen = Observation("written_partitions")
@@ -230,10 +222,10 @@ RAW_LANDING_COLUMNS = ["source", "source_slug", "page", "url", "status_code", "h
 
 
 def land_raw_pages(pages: DataFrame, path: str, days: Iterable | None = None,
-                   listed: Iterable[Mapping] | None = None) -> None:
+                   boards: Iterable[str] | None = None) -> None:
     """Store fetched pages as JSON Lines per (source_slug, dt), replacing those board-days."""
     replace_partitions(_with_slug(pages).select(*RAW_LANDING_COLUMNS), path, "json", BOARD_DAY,
-                       days=days, listed=listed, options=_JSON_OPTIONS,
+                       days=days, boards=boards, options=_JSON_OPTIONS,
                        cluster_by=("page", "url", "fetched_at"))
 
 
@@ -259,9 +251,9 @@ def scan_raw_pages(spark: SparkSession, path: str, days=None, sources=None,
 
 
 def write_postings_jsonl(postings: DataFrame, path: str, days: Iterable | None = None,
-                         listed: Iterable[Mapping] | None = None) -> None:
+                         boards: Iterable[str] | None = None) -> None:
     """Write postings as UTF-8 JSON Lines per (source_slug, dt), nulls written explicitly."""
-    replace_partitions(_with_slug(postings), path, "json", BOARD_DAY, days=days, listed=listed,
+    replace_partitions(_with_slug(postings), path, "json", BOARD_DAY, days=days, boards=boards,
                        options={**_JSON_OPTIONS, "ignoreNullFields": "false"},
                        cluster_by=("job_url_raw", "title_raw"))
 
@@ -281,10 +273,10 @@ SNAPSHOT_SCHEMA = _board_day_schema(schemas.NORMALIZED_POSTINGS)
 
 
 def write_daily_snapshot(postings: DataFrame, path: str, days: Iterable | None = None,
-                         listed: Iterable[Mapping] | None = None) -> None:
+                         boards: Iterable[str] | None = None) -> None:
     """Replace board-days of normalized postings in a Parquet table by (source_slug, dt)."""
     replace_partitions(_with_slug(postings).select(*schemas.SNAPSHOT_COLUMNS), path, "parquet",
-                       BOARD_DAY, days=days, listed=listed, cluster_by=("job_id",))
+                       BOARD_DAY, days=days, boards=boards, cluster_by=("job_id",))
 
 
 def scan_snapshot(spark: SparkSession, path: str, days=None, sources=None) -> DataFrame:
@@ -324,7 +316,6 @@ def write_model(model, root: str, days: Iterable | None = None) -> None:
     try:
         for name, df in model.as_dict().items():
             replace_partitions(df, posixpath.join(root, name), "parquet", ["dt"], days=days,
-                               listed=[{"dt": d} for d in days] if days is not None else None,
                                cluster_by=MODEL_CLUSTER_KEYS[name])
     finally:
         if kept is not None:
@@ -383,8 +374,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: str | Sequence[str] |
     writer.parquet(path)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions of a merged table: folders v<n> holding a _SUCCESS marker."""
+def _versions(spark: SparkSession, path: str, committed: bool = True) -> list[int]:
+    """Versions of a merged table, its folders v<n>; committed ones hold a _SUCCESS marker."""
     jvm = spark.sparkContext._jvm
     root, fs = _hadoop_path(spark, path)
     if not fs.exists(root):
@@ -393,7 +384,7 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     for st in fs.listStatus(root):
         name = st.getPath().getName()
         if st.isDirectory() and re.fullmatch(r"v\d{10}", name):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 out.append(int(name[1:]))
     return sorted(out)
 
@@ -413,7 +404,8 @@ def merge_table(new_rows: DataFrame, path: str, key: Sequence[str], order=None)
     Each write goes to a new version folder and becomes visible only once Spark has
     committed it (its _SUCCESS marker), so a failed write leaves the previous version
     readable and intact. On first write the table is created from the new rows,
-    deduplicated the same way. `order` ranks rows within a key among equals.
+    deduplicated the same way. `order` ranks rows within a key among equals. The table
+    keeps the columns of both sides; a row has null in those that its side lacks.
     """
     from talentlake.operators.normalize import keep_first
 
@@ -422,12 +414,14 @@ def merge_table(new_rows: DataFrame, path: str, key: Sequence[str], order=None)
     order = list(order or [])
     incoming = new_rows.withColumn("__is_new", F.lit(1))
     if versions:
-        stored = read_merged_table(spark, path, new_rows.schema).withColumn("__is_new", F.lit(0))
-        incoming = incoming.unionByName(stored)
+        stored = read_merged_table(spark, path).withColumn("__is_new", F.lit(0))
+        incoming = incoming.unionByName(stored, allowMissingColumns=True)
     merged = keep_first(incoming, list(key), [F.col("__is_new").desc(), *order]).drop("__is_new")
-    target = posixpath.join(path, f"v{(versions[-1] + 1 if versions else 1):010d}")
+    # A failed write leaves a folder that is never committed; its number isn't used again.
+    taken = _versions(spark, path, committed=False)
+    target = posixpath.join(path, f"v{(taken[-1] + 1 if taken else 1):010d}")
     merged.write.mode("errorifexists").parquet(target)
-    return read_merged_table(spark, path, new_rows.schema)
+    return read_merged_table(spark, path, merged.schema)
 
 
 def scan_lake_files(spark: SparkSession, prefix: str, with_content: bool = False) -> DataFrame:

@@ -5,6 +5,7 @@ All boards, companies and postings below are made up for the tests.
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Row
 
 from talentlake.functions import markup
@@ -197,3 +198,16 @@ def test_malformed_pages_stay_linear():
         for spec in specs:
             markup.extract(page, spec)
         assert time.perf_counter() - started < 10, name
+
+
+@pytest.mark.parametrize("markup, text, href", [
+    ("<a href='x'>foo<!-- c -->bar</a>", "foo bar", "x"),
+    ("<a href=/jobs/>Jobs</a>", "Jobs", "/jobs/"),
+    ("<a href>Jobs</a>", "Jobs", ""),
+    ("<a>Jobs</a>", "Jobs", None),
+    ("<a href=\"a\"title=\"b\">Jobs</a>", "Jobs", "a"),
+])
+def test_lenient_links(spark, markup, text, href):
+    pages = spark.createDataFrame([(1, f"<nav><ul><li>{markup}</li></ul></nav>")], "page_id long, html string")
+    row = extract.nav_links(pages).first()
+    assert (row.text, row.href) == (text, href)

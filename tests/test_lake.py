@@ -147,3 +147,18 @@ def test_scan_raw_pages_reads_indented_files(spark):
     got = lake.scan_raw_pages(spark, root, multi_line=True)
     assert sorted((r.source_slug, str(r.dt), r.page) for r in got.collect()) == [
         ("a", "2026-11-17", 1), ("a", "2026-11-17", 2), ("a", "2026-11-17", 3)]
+
+
+def test_merge_keeps_the_columns_of_both_sides(spark):
+    path = tempfile.mkdtemp(prefix="talentlake-merge-") + "/table"
+    lake.merge_table(spark.createDataFrame([(1, "a"), (2, "b")], "id int, old string"), path, ["id"])
+    merged = lake.merge_table(spark.createDataFrame([(2, 5), (3, 6)], "id int, new int"), path, ["id"])
+    assert {(r.id, r.old, r.new) for r in merged.collect()} == {(1, "a", None), (2, None, 5), (3, None, 6)}
+
+
+def test_merge_after_a_failed_write(spark):
+    path = tempfile.mkdtemp(prefix="talentlake-merge-") + "/table"
+    rows = spark.createDataFrame([(1, "a")], "id int, text string")
+    lake.merge_table(rows, path, ["id"])
+    os.mkdir(path + "/v0000000002")  # what a write that never committed leaves behind
+    assert lake.merge_table(rows, path, ["id"]).count() == 1
