@@ -33,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--boards", help="Parquet table of the board registry")
     p.add_argument("--lake", required=True, help="root folder of the lake")
     p.add_argument("--day", action="append", type=_day, default=[], help="run date (repeatable)")
+    p.add_argument("--board", action="append", help="name of a board to run alone (repeatable; default: all)")
     p.add_argument("--inbox", help="folder where fetched pages land as Parquet files")
     p.add_argument("--checkpoint", help="progress folder of the incremental intake")
     return p
@@ -65,12 +66,13 @@ def main(argv: list[str] | None = None) -> int:
         pages = table(args.pages, schemas.RAW_PAGES)
         boards = table(args.boards, schemas.JOB_BOARDS)
         run = daily.refresh_days if args.job == "refresh" else daily.collect_day
-        run(spark, pages, boards, args.lake, args.day)
+        run(spark, pages, boards, args.lake, args.day, args.board)
     elif args.job == "parse":
-        daily.parse_day(spark, table(args.boards, schemas.JOB_BOARDS), args.lake, args.day)
+        daily.parse_day(spark, table(args.boards, schemas.JOB_BOARDS), args.lake, args.day,
+                        args.board)
     elif args.job == "normalize":
         daily.normalize_day(spark, daily.read_parsed(spark, args.lake, args.day), args.lake,
-                            args.day)
+                            args.day, args.board)
     else:
         daily.model_day(spark, args.lake, args.day)
     return 0

@@ -39,29 +39,42 @@ def all_days(df: DataFrame) -> list:
     return sorted(r.dt for r in df.select("dt").distinct().collect() if r.dt is not None)
 
 
-def _board_days(boards: DataFrame, days: list) -> list[dict]:
-    slugs = sorted({r.slug for r in boards.select(C.source_slug("name").alias("slug")).collect()})
-    return [{"source_slug": s, "dt": d} for s in slugs for d in days]
+def _folders(spark: SparkSession, only: Iterable[str] | None) -> list[str] | None:
+    """Folder keys of the boards that a run is limited to."""
+    if only is None:
+        return None
+    named = spark.createDataFrame([(name,) for name in only], "name string")
+    return [r.slug for r in named.select(C.source_slug("name").alias("slug")).collect()]
+
+
+def _of_boards(df: DataFrame, only: Iterable[str] | None) -> DataFrame:
+    return df if only is None else df.where(F.col("source").isin(list(only)))
 
 
 def collect_day(spark: SparkSession, pages: DataFrame, boards: DataFrame, lake_root: str,
-                days: Iterable) -> DataFrame:
-    """Land the registry pages fetched before each board-day's first failure."""
+                days: Iterable, only: Iterable[str] | None = None) -> DataFrame:
+    """Land the registry pages fetched before each board-day's first failure.
+
+    Here and below, `only` limits the run to boards with these names and leaves what is
+    stored of all others alone.
+    """
     days = _days(days)
     path = lake.lake_path(lake_root, lake.BRONZE_PAGES)
-    kept = collect_pages(pages, boards, days)
-    lake.land_raw_pages(kept, path, days=days, listed=_board_days(boards, days))
-    return lake.scan_raw_pages(spark, path, days=days)
+    kept = collect_pages(_of_boards(pages, only), boards, days)
+    lake.land_raw_pages(kept, path, days=days, boards=_folders(spark, only))
+    return lake.scan_raw_pages(spark, path, days=days, sources=only)
 
 
-def parse_day(spark: SparkSession, boards: DataFrame, lake_root: str, days: Iterable) -> DataFrame:
+def parse_day(spark: SparkSession, boards: DataFrame, lake_root: str, days: Iterable,
+              only: Iterable[str] | None = None) -> DataFrame:
     """Extract postings from the landed pages of the dates; keep the page number."""
     days = _days(days)
-    landed = lake.scan_raw_pages(spark, lake.lake_path(lake_root, lake.BRONZE_PAGES), days=days)
+    landed = lake.scan_raw_pages(spark, lake.lake_path(lake_root, lake.BRONZE_PAGES), days=days,
+                                 sources=only)
     postings = extract_postings(landed, boards)
     path = lake.lake_path(lake_root, lake.SILVER_PARSED)
-    lake.write_postings_jsonl(postings, path, days=days, listed=_board_days(boards, days))
-    return read_parsed(spark, lake_root, days)
+    lake.write_postings_jsonl(postings, path, days=days, boards=_folders(spark, only))
+    return _of_boards(read_parsed(spark, lake_root, days), only)
 
 
 # Parsed postings as the parse job stores them: the posting fields plus the page number.
@@ -75,13 +88,15 @@ def read_parsed(spark: SparkSession, lake_root: str, days=None) -> DataFrame:
     return df.select(*EXTRACTED_POSTING_COLUMNS)
 
 
-def normalize_day(spark: SparkSession, parsed: DataFrame, lake_root: str, days: Iterable) -> DataFrame:
+def normalize_day(spark: SparkSession, parsed: DataFrame, lake_root: str, days: Iterable,
+                  only: Iterable[str] | None = None) -> DataFrame:
     """Normalize parsed postings of the dates and store them per board-day."""
     days = _days(days)
     parsed = parsed.where(F.col("dt").isin([F.lit(d).cast("date") for d in days]))
     path = lake.lake_path(lake_root, lake.SILVER_NORMALIZED)
-    lake.write_daily_snapshot(normalize_postings(parsed), path, days=days)
-    return lake.scan_snapshot(spark, path, days=days)
+    lake.write_daily_snapshot(normalize_postings(_of_boards(parsed, only)), path, days=days,
+                              boards=_folders(spark, only))
+    return lake.scan_snapshot(spark, path, days=days, sources=only)
 
 
 def model_day(spark: SparkSession, lake_root: str, days: Iterable) -> DataFrame:
@@ -94,15 +109,17 @@ def model_day(spark: SparkSession, lake_root: str, days: Iterable) -> DataFrame:
 
 
 def refresh_days(spark: SparkSession, pages: DataFrame, boards: DataFrame, lake_root: str,
-                 days: Iterable) -> DataFrame:
+                 days: Iterable, only: Iterable[str] | None = None) -> DataFrame:
     """Rebuild every layer for the dates, from fetched pages to the five tables.
 
+    The tables of a date are always built from all boards.
     Returns the stored job table of those dates. Running it twice changes nothing.
     """
     days = _days(days)
-    collect_day(spark, pages, boards, lake_root, days)
-    parse_day(spark, boards, lake_root, days)
-    normalize_day(spark, read_parsed(spark, lake_root, days), lake_root, days)
+    only = None if only is None else list(only)
+    collect_day(spark, pages, boards, lake_root, days, only)
+    parse_day(spark, boards, lake_root, days, only)
+    normalize_day(spark, read_parsed(spark, lake_root, days), lake_root, days, only)
     return model_day(spark, lake_root, days)
 
 

@@ -43,14 +43,17 @@ def arrivals(spark: SparkSession, lake_root: str, days=None) -> DataFrame:
 
 
 def ingest_new_pages(spark: SparkSession, inbox: str, boards: DataFrame, lake_root: str,
-                     checkpoint: str, files_per_batch: int = 1, available_now: bool = True,
+                     checkpoint: str, files_per_batch: int | None = None, available_now: bool = True,
                      processing_time: str = "1 minute"):
-    """Run the incremental intake over `inbox`; returns the finished (or running) query."""
-    stream = (
-        spark.readStream.schema(RAW_PAGES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(inbox)
-    )
+    """Run the incremental intake over `inbox`; returns the finished (or running) query.
+
+    All files that wait are taken at once, so each run date is rebuilt once however many
+    files it arrived in; `files_per_batch` limits how many.
+    """
+    reader = spark.readStream.schema(RAW_PAGES)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(inbox)
     arrived_path = posixpath.join(lake_root, ARRIVALS)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

@@ -59,3 +59,28 @@ def test_days_one_at_a_time_equal_all_at_once(spark):
     for day in days:
         daily.refresh_days(spark, raw, boards, apart, [day])
     assert stored(spark, together) == stored(spark, apart)
+
+
+def test_run_of_one_board_leaves_the_others(spark):
+    d = data_dir("sf0.001")
+    raw = read_table(spark, d, "raw_pages")
+    boards = read_table(spark, d, "job_boards")
+    day = daily.all_days(raw)[0]
+    root = tempfile.mkdtemp(prefix="talentlake-lake-")
+    daily.refresh_days(spark, raw, boards, root, [day])
+    first = stored(spark, root)
+    snapshot = lake.scan_snapshot(spark, lake.lake_path(root, lake.SILVER_NORMALIZED))
+    board = snapshot.groupBy("source").count().orderBy("source").first().source
+
+    daily.refresh_days(spark, raw, boards, root, [day], only=[board])
+    assert stored(spark, root) == first
+
+    # Its pages are gone: only this board's day is emptied.
+    daily.refresh_days(spark, raw.where(F.col("source") != board), boards, root, [day], only=[board])
+    left = lake.scan_snapshot(spark, lake.lake_path(root, lake.SILVER_NORMALIZED))
+    assert left.where(F.col("source") == board).count() == 0
+    assert left.count() == sum(first["normalized"].values()) - snapshot_count(first, board)
+
+
+def snapshot_count(layers, board):
+    return sum(n for (_day, row), n in layers["normalized"].items() if board in row)
