@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from talentlake.functions import columns as C
 from talentlake.operators.joins import broadcast_within
 from talentlake.schemas import JOB_COLUMNS
+from talentlake.session import shared_root
 
 
 def join_company(job: DataFrame, company: DataFrame) -> DataFrame:
@@ -224,6 +225,7 @@ def sort_facets(facets: DataFrame, partitions: int | None = None) -> DataFrame:
     its partition.
     """
     spark = facets.sparkSession
+    shared_root(spark)
     n = partitions or _shuffle_partitions(spark)
     placed = (
         facets.select("facet", "value")

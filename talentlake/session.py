@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,9 +11,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
-                  app_name: str = "talentlake") -> SparkSession:
-    """A local session with adaptive execution on and the web UI off."""
-    return (
+                  app_name: str = "talentlake", checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with adaptive execution on and the web UI off.
+
+    `checkpoint_dir` takes the place of a shared work folder, where none is set.
+    """
+    session = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -26,13 +28,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+    if checkpoint_dir and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(checkpoint_dir)
+    return session
 
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared work folder, named by spark.checkpoint.dir.
 
-    A local session without one gets a fresh temporary folder; a cluster session
-    without one is an error, since a machine-local folder would not be shared.
+    A session without one is an error: a machine-local folder would not be shared.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
@@ -40,11 +44,7 @@ def shared_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root
-    if not sc.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="talentlake-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:

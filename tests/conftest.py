@@ -1,5 +1,6 @@
 import os
 import sys
+import tempfile
 
 import pytest
 
@@ -17,7 +18,8 @@ def data_dir(name: str) -> str:
 def spark():
     from talentlake.session import local_session
 
-    session = local_session(cores=4, shuffle_partitions=8, app_name="talentlake-tests")
+    session = local_session(cores=4, shuffle_partitions=8, app_name="talentlake-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="talentlake-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
