@@ -30,9 +30,9 @@ MOST_REPEATED_PERCENT = 50
 
 # Shares that more of which is worse, and the cutoffs to choose from.
 RULES = {
-    "symbols": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
-    "capitals": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
-    "repeats": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
+    "symbols": "n_symbols / greatest(n_words, 1)",
+    "capitals": "n_capitals / greatest(word_chars, 1)",
+    "repeats": "n_repeat_words / greatest(n_words, 1)",
 }
 CUTOFFS = (1.0, 0.8, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.05, 0.02)
 
@@ -116,7 +116,7 @@ def certified_cutoffs(labelled: DataFrame, risk: float = 0.03, confidence: float
     Documents that fail the fixed rules count neither way, nor do those without a label.
     """
     tested = labelled.where(F.col("good").isNotNull() & ~base_failed())
-    shares = F.explode(F.create_map(*[x for name, share in RULES.items() for x in (F.lit(name), share)]))
+    shares = F.explode(F.create_map(*[x for name, share in RULES.items() for x in (F.lit(name), F.expr(share))]))
     above = [F.sum((F.col("value") > c).cast("long")).alias(f"above_{i}") for i, c in enumerate(CUTOFFS)]
     counts = tested.select("stratum", "good", shares).groupBy("stratum", "key", "good").agg(F.count("*").alias("n"), *above)
     steps = F.posexplode(F.array(*[F.struct(F.lit(c).alias("cutoff"), F.col(f"above_{i}").alias("above"))
@@ -149,7 +149,7 @@ def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.03, confidence: fl
     by_stratum = cutoffs.groupBy(F.col("stratum").alias("of")).agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
     broken = F.array_compact(F.array(*[
-        F.when(share > F.col("cutoffs")[name], F.lit(name)) for name, share in RULES.items()]))
+        F.when(F.expr(share) > F.col("cutoffs")[name], F.lit(name)) for name, share in RULES.items()]))
     # One row per stratum.
     return statistics.join(F.broadcast(by_stratum), F.col("stratum").eqNullSafe(F.col("of")), "left").withColumns(
         {"base_failed": base_failed(), "broken_rules": broken}).withColumn(
