@@ -3,12 +3,11 @@
 Two documents are linked when their sets of shingles share at least a given percentage
 of their union. The join finds every link, in three steps:
 
-1. Candidates. Sets are put in bands by size, so that linked sets lie in one band or two
-   neighbouring ones. For such a pair of bands, linked sets differ in at most d shingles.
-   The range of shingle hashes is cut into d + 1 parts, so linked sets are equal in one
-   part at least. Each set gives a key for the shingles in each part; sets with a common
-   key are candidates, and candidates of candidates form clusters. Common phrases don't
-   matter, as a key stands for a random tenth or so of all the shingles of a document.
+1. Candidates. Sets are put in bands by size. Linked sets of a band differ in at most d
+   shingles, and the range of shingle hashes is cut into more than d parts, so linked sets
+   are equal in one part at least. Each set gives a key for the shingles in each part;
+   sets with a common key are candidates, and candidates of candidates form clusters.
+   Common phrases matter little, as a key stands for several random shingles at once.
 2. Tiles. Each cluster is sorted by size and cut into blocks; pairs of blocks near enough
    in size are compared, each in a task of its own. Bitmaps of hashed shingles bound the
    overlap of two sets from above, and only pairs that could still be linked are compared
@@ -20,9 +19,10 @@ Documents with equal sets are represented by the one with the smallest id throug
 
 from __future__ import annotations
 
+import bisect
 import functools
 import itertools
-import posixpath
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,53 +71,76 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield np.unique(shingles)
 
 
-def band_starts(percent: int) -> np.ndarray:
-    """The smallest size in each band: a set linked to one of band i lies in i - 1, i or i + 1."""
-    starts = [1]
-    while starts[-1] < 1 << 40:
-        starts.append(starts[-1] * 100 // percent + 1)
-    return np.array(starts)
+class Bands:
+    """Bands of set sizes, and how the hash range is cut for each.
 
+    A pair of linked sets is looked for in the band of its larger set. As a band is wider
+    than linked sets can differ in size, a set belongs to its own band and at most one more.
+    """
 
-def candidate_keys(shingles: np.ndarray, percent: int, starts: np.ndarray) -> np.ndarray:
+    def __init__(self, percent: int):
+        self.percent = percent
+        self.starts = [1]
+        while self.starts[-1] < 1 << 40:
+            self.starts.append(self.starts[-1] * 10000 // percent**2 + 1)
+        self.cuts: dict[int, tuple[int, np.ndarray]] = {}
+
+    def of(self, size: int) -> list[int]:
+        """The bands of sets that a set of this size can be linked to as the smaller one."""
+        return sorted({bisect.bisect(self.starts, most) - 1 for most in (size, size * 100 // self.percent)})
+
+    def cut(self, band: int) -> tuple[int, np.ndarray]:
+        """In how many shingles linked sets of a band can differ, and the bounds of its parts.
+
+        There are so many parts that nearly all sets have shingles in more of them.
+        """
+        if band not in self.cuts:
+            low, high = self.starts[band] * self.percent / 100, self.starts[band + 1] - 1
+            distance = 2 * high * (100 - self.percent) // (100 + self.percent)
+            parts = distance + 1
+            for _ in range(10):
+                empty = math.exp(-low / parts)
+                needed = math.ceil((distance + 1 + 3 * math.sqrt(parts * empty)) / (1 - empty))
+                parts = min(needed, 2 * distance + 2)
+            self.cuts[band] = distance, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts - 1)
+        return self.cuts[band]
+
+
+def candidate_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
     """The keys of a set, of which any linked but different set has at least one.
 
-    `starts` are the `band_starts` of the percentage.
-
-    Parts without a shingle would give keys that many sets have. So a set with an empty
-    part is also cut by another hash of its shingles: if two sets are equal in an empty
-    part alone, both are cut anew.
+    Linked sets are equal in all parts but `distance`. So a set with shingles in more parts
+    than that shares a part that isn't empty with each set linked to it. A set with fewer
+    is also cut by another hash of its shingles; the last hash gives keys for empty parts too.
     """
     keys = []
-    band = int(np.searchsorted(starts, len(shingles), "right")) - 1
-    for tile in (band, band + 1):  # with sets up to the size of its own band, and of the next
-        parts = int(starts[tile + 1] - 1) * (100 - percent) // percent + 1
-        if parts < 2:
+    for band in bands.of(len(shingles)):
+        distance, bounds = bands.cut(band)
+        if not distance:
             continue  # only equal sets are linked
-        bounds = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
         hashes = shingles
         for family in range(FAMILIES):
             ends = np.concatenate([[0], np.searchsorted(hashes, bounds), [len(hashes)]])
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(1)), dtype=np.uint64)])
-            names = np.arange(parts, dtype=np.uint64) + np.uint64((tile * FAMILIES + family) << 32)
+            names = np.arange(len(ends) - 1, dtype=np.uint64) + np.uint64((band * FAMILIES + family) << 32)
             filled = np.diff(ends) > 0
             found = mix(np.diff(sums[ends]) + mix(names))
             keys.append(found if family == FAMILIES - 1 else found[filled])
-            if filled.all():
+            if filled.sum() > distance:
                 break
             hashes = np.sort(mix(hashes + np.uint64(family + 2)))
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    starts = band_starts(percent)
+    bands = Bands(percent)
     for batch in text_slices(batches, "text"):
         sizes, sets, keys = [], [], []
         for shingles in shingle_sets(batch["text"], width):
             sizes.append(len(shingles))
             sums = [int(mix(shingles + np.uint64(s)).sum(dtype=np.uint64)) for s in (11, 12)]
             sets.append(f"{len(shingles)}-{sums[0]:x}-{sums[1]:x}")
-            keys.append(candidate_keys(shingles, percent, starts).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
+            keys.append(candidate_keys(shingles, bands).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
         lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), np.concatenate(keys))
         columns = [batch["id"], pa.array(sizes, pa.int64()), pa.array(sets), lists]
         yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema)], schema=schema)
@@ -199,7 +222,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     id_type = source.schema["id"].dataType.simpleString()
 
     described = f"id {id_type}, size long, set string, keys array<long>"
-    path = posixpath.join(fresh_folder(spark, "shingle-keys"))
+    path = fresh_folder(spark, "shingle-keys")
     source.mapInArrow(functools.partial(_describe, width=width, percent=percent, schema=arrow_schema(described)),
                       described).write.parquet(path)
     stored = spark.read.parquet(path)

@@ -66,17 +66,18 @@ def test_exact_copies(docs):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if r.kept}
 
 
-def test_near_copies(docs):
+@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80), (1, 60)])
+def test_near_copies(docs, width, percent):
     sets = {}
     for i, text in enumerate(make_texts()):
         words = WORD.findall(folded(text))
-        sets[i] = {tuple(words[k:k + 3]) for k in range(max(1, len(words) - 2))} if words else set()
+        sets[i] = {tuple(words[k:k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
     group = {i: i for i in sets}
     for a, b in combinations(sets, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
-    found = rows_by_id(ngram_join.near_duplicates(docs, width=3, percent=90))
+    found = rows_by_id(ngram_join.near_duplicates(docs, width, percent))
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
