@@ -34,9 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from talentlake.llm.batches import arrow_schema, documents, split_words, text_slices
-from talentlake.llm.bloom import ask_filter, key_filter
+from talentlake.llm.bloom import ask_filter, drop_keys, key_filter
 from talentlake.llm.components import connected_components
-from talentlake.session import fresh_folder
 
 FAMILIES = 4
 BLOCK = 1000
@@ -132,24 +131,26 @@ def candidate_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    bands = Bands(percent)
+def _describe(batches: Iterator[pa.RecordBatch], width: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Per text, the size of its set and a name that only equal sets share."""
     for batch in text_slices(batches, "text"):
-        sizes, sets, keys = [], [], []
+        sizes, sets = [], []
         for shingles in shingle_sets(batch["text"], width):
             sizes.append(len(shingles))
             sums = [int(mix(shingles + np.uint64(s)).sum(dtype=np.uint64)) for s in (11, 12)]
             sets.append(f"{len(shingles)}-{sums[0]:x}-{sums[1]:x}")
-            keys.append(candidate_keys(shingles, bands).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
-        lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), np.concatenate(keys))
-        columns = [batch["id"], pa.array(sizes, pa.int64()), pa.array(sets), lists]
+        columns = [batch["id"], pa.array(sizes, pa.int64()), pa.array(sets)]
         yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _keys(batches: Iterator[pa.RecordBatch], width: int, percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """One row per candidate key of a text."""
+    bands = Bands(percent)
     for batch in text_slices(batches, "text"):
-        sets = pa.array([s.tobytes() for s in shingle_sets(batch["text"], width)], schema[-1].type)
-        yield pa.RecordBatch.from_arrays([*(batch[f.name].cast(f.type) for f in list(schema)[:-1]), sets], schema=schema)
+        keys = [candidate_keys(s, bands) if len(s) else s for s in shingle_sets(batch["text"], width)]
+        owner = pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys]))
+        found = pa.array(np.concatenate(keys).astype(np.uint64).view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch["id"].take(owner).cast(schema[0].type), found], schema=schema)
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -180,12 +181,12 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return found
 
 
-def _compare(batches: Iterator[pa.RecordBatch], percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], width: int, percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Each set of a tile with the smallest id that links lead to there; a tile's rows follow each other."""
-    rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("tile", "id", "shingles"))))
+    rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("tile", "id", "text"))))
     for _, members in itertools.groupby(rows, key=lambda r: r[0]):
-        ids, sets = zip(*((r[1], np.frombuffer(r[2], np.uint64)) for r in members))
-        groups = linked_groups(sets, percent).tolist()
+        _, ids, texts = zip(*members)
+        groups = linked_groups(list(shingle_sets(pa.array(texts, pa.string()), width)), percent).tolist()
         least: dict[int, object] = {}
         for own, group in zip(ids, groups):
             least[group] = min(own, least.get(group, own))
@@ -221,32 +222,32 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
 
-    described = f"id {id_type}, size long, set string, keys array<long>"
-    path = fresh_folder(spark, "shingle-keys")
-    source.mapInArrow(functools.partial(_describe, width=width, percent=percent, schema=arrow_schema(described)),
-                      described).write.parquet(path)
-    stored = spark.read.parquet(path)
-    # Of equal sets one goes on; each task sends one of them at most.
-    first = F.row_number().over(Window.partitionBy("set").orderBy("id"))
-    single = stored.where("size > 0 and id is not null").withColumn("rank", first).where("rank = 1")
-    keyed = single.select("id", F.explode("keys").alias("key"))
+    described = f"id {id_type}, size long, set string"
+    stored = source.mapInArrow(functools.partial(_describe, width=width, schema=arrow_schema(described)),
+                               described).checkpoint()
+    # Of equal sets, one goes on.
+    named = stored.where("size > 0").groupBy("set").agg(F.min("id").alias("first"))
+    copies = stored.join(named, "set").where("id != first").select("id")
+    single = drop_keys(source.where("id is not null"), "id", copies)
+
+    keyed = f"id {id_type}, key long"
+    keys = single.mapInArrow(functools.partial(_keys, width=width, percent=percent, schema=arrow_schema(keyed)), keyed)
     least = F.first("id").over(Window.partitionBy("key").orderBy("id"))
-    clusters = connected_components(keyed.select(F.col("id").alias("a"), least.alias("b"))).checkpoint()
+    clusters = connected_components(keys.select(F.col("id").alias("a"), least.alias("b"))).checkpoint()
 
     members = clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")).join(
         stored.select("id", "size"), "id")
-    # The filter spares the texts of all other documents the shuffle.
-    asked = ask_filter(source, "id", key_filter(clusters, "node"), "maybe").where("maybe").select("id", "text")
-    with_sets = f"id {id_type}, shingles binary"
-    sets = asked.join(clusters.select(F.col("node").alias("id")), "id").mapInArrow(
-        functools.partial(_sets, width=width, schema=arrow_schema(with_sets)), with_sets)
+    # The filter spares the texts of all other documents the shuffle. Texts are smaller than
+    # their sets, so the sets are made again where they are compared.
+    texts = ask_filter(source, "id", key_filter(clusters, "node"), "maybe").where("maybe").select("id", "text")
     link = f"a {id_type}, b {id_type}"
-    links = tiles(members, percent).join(sets, "id").repartition("tile").sortWithinPartitions("tile").select(
-        "tile", "id", "shingles").mapInArrow(functools.partial(_compare, percent=percent, schema=arrow_schema(link)), link)
+    compare = functools.partial(_compare, width=width, percent=percent, schema=arrow_schema(link))
+    links = tiles(members, percent).join(texts, "id").repartition("tile").sortWithinPartitions("tile").select(
+        "tile", "id", "text").mapInArrow(compare, link)
 
     groups = connected_components(links)
-    named = stored.where("size > 0").groupBy("set").agg(F.min("id").alias("node")).join(groups, "node", "left").select(
-        "set", F.coalesce("component", "node").alias("component"))
+    named = named.join(groups, F.col("first") == F.col("node"), "left").select(
+        "set", F.coalesce("component", "first").alias("component"))
     return stored.select("id", "size", "set").join(named, "set", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
