@@ -38,7 +38,7 @@ from talentlake.llm.bloom import ask_filter, drop_keys, key_filter
 from talentlake.llm.components import connected_components
 
 FAMILIES = 4
-BLOCK = 1000
+BLOCK = 4000
 BITMAP_WORDS = 64  # of 64 bits
 
 
@@ -153,9 +153,14 @@ def _keys(batches: Iterator[pa.RecordBatch], width: int, percent: int, schema: p
         yield pa.RecordBatch.from_arrays([batch["id"].take(owner).cast(schema[0].type), found], schema=schema)
 
 
-def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """A group number for each set, equal for sets that links connect."""
+def linked_groups(sets: list[np.ndarray], percent: int, blocks: list[int]) -> np.ndarray:
+    """A group number for each set, equal for sets that links connect.
+
+    If the sets come from two blocks, only sets of different blocks are compared.
+    """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+    side = np.array([blocks[i] for i in order])
+    apart = len(set(blocks)) > 1
     sizes = np.array([len(sets[i]) for i in order])
     bitmaps = np.zeros((len(sets), BITMAP_WORDS * 64), np.uint8)
     for row, i in zip(bitmaps, order):
@@ -164,7 +169,8 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     group = np.arange(len(sets))
     for i in range(1, len(sets)):
         first = np.searchsorted(sizes[:i], -(-sizes[i] * percent // 100))
-        near = first + np.flatnonzero(group[first:i] != group[i])
+        wanted = group[first:i] != group[i]
+        near = first + np.flatnonzero(wanted & (side[first:i] != side[i]) if apart else wanted)
         # Each bit that only one of the two has stands for a shingle that the other lacks.
         only = np.bitwise_count(bitmaps[i] & ~bitmaps[near]).sum(axis=1, dtype=np.int64)
         other = np.bitwise_count(bitmaps[near] & ~bitmaps[i]).sum(axis=1, dtype=np.int64)
@@ -183,10 +189,10 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _compare(batches: Iterator[pa.RecordBatch], width: int, percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Each set of a tile with the smallest id that links lead to there; a tile's rows follow each other."""
-    rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("tile", "id", "text"))))
+    rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("tile", "id", "text", "block"))))
     for _, members in itertools.groupby(rows, key=lambda r: r[0]):
-        _, ids, texts = zip(*members)
-        groups = linked_groups(list(shingle_sets(pa.array(texts, pa.string()), width)), percent).tolist()
+        _, ids, texts, blocks = zip(*members)
+        groups = linked_groups(list(shingle_sets(pa.array(texts, pa.string()), width)), percent, blocks).tolist()
         least: dict[int, object] = {}
         for own, group in zip(ids, groups):
             least[group] = min(own, least.get(group, own))
@@ -208,7 +214,7 @@ def tiles(clusters: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
     pairs = blocks.join(others, "cluster").where(f"next >= block and next_low * {percent} <= high * 100").select(
         "cluster", F.struct("cluster", "block", "next").alias("tile"), F.explode(F.array_distinct(
             F.array("block", "next"))).alias("block"))
-    return placed.join(pairs, ["cluster", "block"]).select("id", "tile")
+    return placed.join(pairs, ["cluster", "block"]).select("id", "tile", "block")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -243,7 +249,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     link = f"a {id_type}, b {id_type}"
     compare = functools.partial(_compare, width=width, percent=percent, schema=arrow_schema(link))
     links = tiles(members, percent).join(texts, "id").repartition("tile").sortWithinPartitions("tile").select(
-        "tile", "id", "text").mapInArrow(compare, link)
+        "tile", "id", "text", "block").mapInArrow(compare, link)
 
     groups = connected_components(links)
     named = named.join(groups, F.col("first") == F.col("node"), "left").select(
