@@ -192,7 +192,9 @@ def _compare(batches: Iterator[pa.RecordBatch], width: int, percent: int, schema
     rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("tile", "id", "text", "block"))))
     for _, members in itertools.groupby(rows, key=lambda r: r[0]):
         _, ids, texts, blocks = zip(*members)
-        groups = linked_groups(list(shingle_sets(pa.array(texts, pa.string()), width)), percent, blocks).tolist()
+        # A few texts at a time, as splitting them takes much more memory than their sets.
+        sets = [s for part in itertools.batched(texts, 500) for s in shingle_sets(pa.array(part, pa.string()), width)]
+        groups = linked_groups(sets, percent, blocks).tolist()
         least: dict[int, object] = {}
         for own, group in zip(ids, groups):
             least[group] = min(own, least.get(group, own))
