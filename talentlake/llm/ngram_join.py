@@ -1,13 +1,13 @@
 """Near-duplicate documents by an exact Jaccard join on word shingles.
 
 Two documents are linked when their sets of shingles share at least a given percentage
-of their union. The join finds every link, in three steps:
+of their union. The join works in three steps:
 
-1. Candidates. Sets are put in bands by size. Linked sets of a band differ in at most d
-   shingles, and the range of shingle hashes is cut into more than d parts, so linked sets
-   are equal in one part at least. Each set gives a key for the shingles in each part;
-   sets with a common key are candidates, and candidates of candidates form clusters.
-   Common phrases matter little, as a key stands for several random shingles at once.
+1. Candidates. Each set gives a fixed number of keys, whatever its size. A key stands for
+   the least shingles by several hashes at once, so two sets have it in common with a
+   probability that falls steeply with their similarity: linked sets share a key but for
+   one pair in a billion at the very threshold, and sets that share a passage hardly ever
+   do. Candidates of candidates form clusters.
 2. Tiles. Each cluster is sorted by size and cut into blocks; pairs of blocks near enough
    in size are compared, each in a task of its own. Bitmaps of hashed shingles bound the
    overlap of two sets from above, and only pairs that could still be linked are compared
@@ -19,7 +19,6 @@ Documents with equal sets are represented by the one with the smallest id throug
 
 from __future__ import annotations
 
-import bisect
 import functools
 import itertools
 import math
@@ -37,8 +36,10 @@ from talentlake.llm.batches import arrow_schema, documents, split_words, text_sl
 from talentlake.llm.bloom import ask_filter, drop_keys, key_filter
 from talentlake.llm.components import connected_components
 
-FAMILIES = 4
-BLOCK = 4000
+MISSED = 1e-9  # of the pairs that are only just linked
+KEY_HASHES = 6  # behind each key; more part unlike sets better, but take more keys
+BLOCK = 4_000_000  # shingles of a block, where each set counts as SET_COST more
+SET_COST = 1000
 BITMAP_WORDS = 64  # of 64 bits
 
 
@@ -70,65 +71,26 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield np.unique(shingles)
 
 
-class Bands:
-    """Bands of set sizes, and how the hash range is cut for each.
+@functools.cache
+def key_factors(percent: int) -> np.ndarray:
+    """The factors of the hashes behind the keys: a row per key, for linking at a percentage."""
+    shared = (min(percent, 99) / 100) ** KEY_HASHES
+    keys = math.ceil(math.log(MISSED) / math.log1p(-shared))
+    factors = mix(np.arange(1, keys * KEY_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+    return factors.astype(np.uint32).reshape(keys, KEY_HASHES)
 
-    A pair of linked sets is looked for in the band of its larger set. As a band is wider
-    than linked sets can differ in size, a set belongs to its own band and at most one more.
-    """
 
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.starts = [1]
-        while self.starts[-1] < 1 << 40:
-            self.starts.append(self.starts[-1] * 10000 // percent**2 + 1)
-        self.cuts: dict[int, tuple[int, np.ndarray]] = {}
-
-    def of(self, size: int) -> list[int]:
-        """The bands of sets that a set of this size can be linked to as the smaller one."""
-        return sorted({bisect.bisect(self.starts, most) - 1 for most in (size, size * 100 // self.percent)})
-
-    def cut(self, band: int) -> tuple[int, np.ndarray]:
-        """In how many shingles linked sets of a band can differ, and the bounds of its parts.
-
-        There are so many parts that nearly all sets have shingles in more of them.
-        """
-        if band not in self.cuts:
-            low, high = self.starts[band] * self.percent / 100, self.starts[band + 1] - 1
-            distance = 2 * high * (100 - self.percent) // (100 + self.percent)
-            parts = distance + 1
-            for _ in range(10):
-                empty = math.exp(-low / parts)
-                needed = math.ceil((distance + 1 + 3 * math.sqrt(parts * empty)) / (1 - empty))
-                parts = min(needed, 2 * distance + 2)
-            self.cuts[band] = distance, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts - 1)
-        return self.cuts[band]
-
-
-def candidate_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
-    """The keys of a set, of which any linked but different set has at least one.
-
-    Linked sets are equal in all parts but `distance`. So a set with shingles in more parts
-    than that shares a part that isn't empty with each set linked to it. A set with fewer
-    is also cut by another hash of its shingles; the last hash gives keys for empty parts too.
-    """
-    keys = []
-    for band in bands.of(len(shingles)):
-        distance, bounds = bands.cut(band)
-        if not distance:
-            continue  # only equal sets are linked
-        hashes = shingles
-        for family in range(FAMILIES):
-            ends = np.concatenate([[0], np.searchsorted(hashes, bounds), [len(hashes)]])
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(1)), dtype=np.uint64)])
-            names = np.arange(len(ends) - 1, dtype=np.uint64) + np.uint64((band * FAMILIES + family) << 32)
-            filled = np.diff(ends) > 0
-            found = mix(np.diff(sums[ends]) + mix(names))
-            keys.append(found if family == FAMILIES - 1 else found[filled])
-            if filled.sum() > distance:
-                break
-            hashes = np.sort(mix(hashes + np.uint64(family + 2)))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+def candidate_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """The keys of a set that isn't empty, of which a linked set has at least one too."""
+    factors = key_factors(percent)
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(factors.size, np.iinfo(np.uint32).max, np.uint32)
+    for start in range(0, len(short), 1024):  # so that the products fit in the cache
+        np.minimum(least, (factors.reshape(-1, 1) * short[start:start + 1024]).min(axis=1), out=least)
+    keys = mix(np.arange(len(factors), dtype=np.uint64))
+    for column in least.reshape(factors.shape).T:
+        keys = mix(keys + column)
+    return keys
 
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -145,9 +107,8 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int, schema: pa.Schema)
 
 def _keys(batches: Iterator[pa.RecordBatch], width: int, percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """One row per candidate key of a text."""
-    bands = Bands(percent)
     for batch in text_slices(batches, "text"):
-        keys = [candidate_keys(s, bands) if len(s) else s for s in shingle_sets(batch["text"], width)]
+        keys = [candidate_keys(s, percent) if len(s) else s for s in shingle_sets(batch["text"], width)]
         owner = pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys]))
         found = pa.array(np.concatenate(keys).astype(np.uint64).view(np.int64))
         yield pa.RecordBatch.from_arrays([batch["id"].take(owner).cast(schema[0].type), found], schema=schema)
@@ -207,10 +168,12 @@ def tiles(clusters: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
     """Assign the sets of each cluster to `tile`s, so that any two near enough in size share one.
 
     `clusters` has `id`, `cluster` and `size`. A set lies in as many tiles as there are
-    blocks near its own in size; most clusters are a single block.
+    blocks near its own in size; most clusters are a single block. A block has a bounded
+    number of sets and of shingles in them.
     """
-    place = F.row_number().over(Window.partitionBy("cluster").orderBy("size", "id"))
-    placed = clusters.withColumn("block", F.floor((place - 1) / block))
+    cost = F.sum(F.col("size") + SET_COST).over(
+        Window.partitionBy("cluster").orderBy("size", "id").rowsBetween(Window.unboundedPreceding, 0))
+    placed = clusters.withColumn("block", F.floor(cost / block))
     blocks = placed.groupBy("cluster", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     others = blocks.select("cluster", F.col("block").alias("next"), F.col("low").alias("next_low"))
     pairs = blocks.join(others, "cluster").where(f"next >= block and next_low * {percent} <= high * 100").select(

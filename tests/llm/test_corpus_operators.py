@@ -68,7 +68,7 @@ def test_exact_copies(docs):
 
 @pytest.mark.parametrize("width, percent", [(3, 90), (5, 80), (1, 60)])
 def test_near_copies(docs, width, percent, monkeypatch):
-    monkeypatch.setattr(ngram_join.tiles, "__defaults__", (2,))  # blocks of two sets
+    monkeypatch.setattr(ngram_join.tiles, "__defaults__", (2 * ngram_join.SET_COST,))  # blocks of two sets
     sets = {}
     for i, text in enumerate(make_texts()):
         words = WORD.findall(folded(text))
