@@ -39,9 +39,13 @@ SEGMENT = ("task long, start long, tokens long, doc_ids array<{id}>, token_ends
            "rules binary, rule_lengths binary, symbols binary")
 
 
-def _pairs(symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The symbols at these positions and the next ones, as one number for each pair."""
-    return (symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1]
+def _pairs(symbols: np.ndarray, inside: np.ndarray, base: int) -> np.ndarray:
+    """Each symbol and the next as one number, symbol * base + next, where both are inside one document."""
+    kind = np.uint32 if base <= 1 << 16 else np.uint64  # small numbers are sorted faster
+    pairs = symbols[:-1].astype(kind)
+    pairs *= kind(base)
+    pairs += symbols[1:]
+    return pairs[inside[:-1]]
 
 
 def _frequent_pairs(keys: np.ndarray) -> np.ndarray:
@@ -54,17 +58,17 @@ def _frequent_pairs(keys: np.ndarray) -> np.ndarray:
     return keys[firsts[order]]
 
 
-def _compatible(pairs: np.ndarray) -> list[int]:
+def _compatible(pairs: np.ndarray, base: int) -> list[tuple[int, int]]:
     """Pairs of which no two can overlap: each symbol stands only left or only right."""
     left: set[int] = set()
     right: set[int] = set()
     chosen = []
     for pair in pairs.tolist():
-        a, b = pair >> 32, pair & 0xFFFFFFFF
+        a, b = divmod(pair, base)
         if a != b and a not in right and b not in left:
             left.add(a)
             right.add(b)
-            chosen.append(pair)
+            chosen.append((a, b))
             if len(chosen) == RULES_PER_ROUND:
                 break
     return chosen
@@ -77,35 +81,33 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     pairs at once, chosen so that their occurrences never overlap.
     """
     symbols = ids.astype(np.uint32)
-    last = np.zeros(len(ids), bool)
-    last[ends[np.diff(ends, prepend=0) > 0] - 1] = True
+    inside = np.ones(len(ids), bool)  # whether the next symbol is of the same document
+    inside[ends[np.diff(ends, prepend=0) > 0] - 1] = False
     first = next_rule = int(ids.max()) + 1 if len(ids) else 1
-    rules: list[int] = []
+    rules = [np.zeros((0, 2), np.uint32)]
     for _ in range(ROUNDS):
-        inside = np.flatnonzero(~last)
-        chosen = np.array(_compatible(_frequent_pairs(_pairs(symbols, inside))), np.uint64)
-        if not len(chosen):
+        chosen = _compatible(_frequent_pairs(_pairs(symbols, inside, next_rule)), next_rule)
+        if not chosen:
             break
-        side = np.zeros(next_rule, np.uint8)
-        side[chosen >> np.uint64(32)] = 1
-        side[chosen & np.uint64(0xFFFFFFFF)] = 2
-        sides = side[symbols]
-        maybe = np.flatnonzero((sides[:-1] == 1) & (sides[1:] == 2) & ~last[:-1])
-        order = np.argsort(chosen)
-        pairs = _pairs(symbols, maybe)
-        place = np.minimum(np.searchsorted(chosen, pairs, sorter=order), len(chosen) - 1)
-        hit = chosen[order][place] == pairs
-        at = maybe[hit]
-        symbols[at] = next_rule + order[place[hit]]
-        last[at] = last[at + 1]
+        rules.append(np.array(chosen, np.uint32))
+        # Few symbols stand left and few right, so a small table holds the rule of each two.
+        sides = [np.unique(side) for side in rules[-1].T]
+        places = np.zeros((2, next_rule), np.uint16)
+        for place, side in zip(places, sides):
+            place[side] = np.arange(1, len(side) + 1)
+        table = np.zeros((len(sides[0]) + 1, len(sides[1]) + 1), np.uint32)
+        table[places[0][rules[-1][:, 0]], places[1][rules[-1][:, 1]]] = next_rule + np.arange(len(chosen))
+        is_left, is_right = (place > 0 for place in places)
+        at = np.flatnonzero(is_left[symbols[:-1]] & is_right[symbols[1:]] & inside[:-1])
+        found = table[places[0][symbols[at]], places[1][symbols[at + 1]]]
+        at, found = at[found > 0], found[found > 0]
+        symbols[at] = found
+        inside[at] = inside[at + 1]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, last = symbols[keep], last[keep]
-        rules += chosen.tolist()
+        symbols, inside = symbols[keep], inside[keep]
         next_rule += len(chosen)
-    pairs = np.array(rules, np.uint64)
-    return (symbols,
-            np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32), first)
+    return symbols, np.concatenate(rules), first
 
 
 def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
