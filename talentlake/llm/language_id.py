@@ -31,7 +31,7 @@ from talentlake.llm.samples import sample_documents
 FEATURES = 1 << 17
 UNKNOWN = "und"
 SPACE = 32
-CALIBRATION_SHARE = 5  # one labelled text of so many is kept for the temperature
+CALIBRATION_SHARE = 5  # one text of so many in each language is kept for the temperature
 
 
 def letter_table() -> np.ndarray:
@@ -100,7 +100,11 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[str], alpha: flo
         return -shrunk / ((beta + np.sqrt(n[at])) / alpha + l2)
 
     target = [languages.index(label) for label in labels]
-    training = [i for i in range(len(rows)) if i % CALIBRATION_SHARE or len(rows) < 10 * CALIBRATION_SHARE]
+    # Each language trains on its first text and keeps its second, then every fifth.
+    turns = [itertools.count() for _ in languages]
+    is_held = [next(turns[t]) % CALIBRATION_SHARE == 1 for t in target]
+    held = [i for i, kept in enumerate(is_held) if kept]
+    training = [i for i, kept in enumerate(is_held) if not kept or len(rows) < 10 * CALIBRATION_SHARE]
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for i in order.permutation(training):
@@ -115,7 +119,8 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[str], alpha: flo
             n[at] += gradient**2
     w = weights(slice(None))
     model = LanguageModel(languages, (w[:-1] * idf[:, None] * scale).astype(np.float32), w[-1].astype(np.float32))
-    held = [i for i in range(len(rows)) if i % CALIBRATION_SHARE == 0]
+    if not held:
+        return model
     logits = np.array([counts @ model.weights[features] / counts.sum() + model.bias for features, counts in
                        (rows[i] for i in held)])
     truth = [target[i] for i in held]
@@ -147,11 +152,8 @@ def train(docs: DataFrame, label: Column, most_per_language: int = 1000, id_col:
     counted = sample.mapInArrow(_count, "class string, features binary, counts binary").where(
         F.octet_length("features") > 0).collect()
     counted.sort(key=lambda r: (r["class"], r["features"]))
-    # One text of each language in turn, so that the texts kept for calibration hold all languages.
-    by_language = [list(g) for _, g in itertools.groupby(counted, key=lambda r: r["class"])]
-    mixed = [r for turn in itertools.zip_longest(*by_language) for r in turn if r]
-    rows = [(np.frombuffer(r["features"], "<u4"), np.frombuffer(r["counts"], "<u4")) for r in mixed]
-    return fit(rows, [r["class"] for r in mixed])
+    rows = [(np.frombuffer(r["features"], "<u4"), np.frombuffer(r["counts"], "<u4")) for r in counted]
+    return fit(rows, [r["class"] for r in counted])
 
 
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -182,6 +182,18 @@ def test_language_model_on_unseen_texts(spark):
     assert {r.lang_pred for r in language_id.identify(docs, unlabelled).collect()} == {"und"}
 
 
+def test_every_language_is_trained_on(spark):
+    draw = random.Random(7)
+    letters = {"aa": "abcdef", "bb": "defghi", "cc": "ghijkl", "dd": "jklmno", "ee": "mnopqr"}
+    rows = [(i, " ".join("".join(draw.choices(letters[x], k=5)) for _ in range(30)), x)
+            for i, x in enumerate([*letters] * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(docs, F.when(F.col("doc_id") < 150, F.col("lang")))
+    found = language_id.identify(docs.where("doc_id >= 150"), model).join(docs, "doc_id").collect()
+    for language in letters:
+        assert np.mean([r.lang_pred == language for r in found if r.lang == language]) > 0.9
+
+
 def test_quality_classifier_on_unseen_documents(spark, docs):
     draw = random.Random(5)
     rows = [(i, " ".join("word%d" % draw.randint(0, 99) + ("***" if i % 3 == 0 else "") for _ in range(30)), "en", "s", 99)
