@@ -5,13 +5,16 @@ mostly repeat themselves. Further rules reject a document when a statistic lies
 cutoff, and these cutoffs are learned for each stratum (here: language) from labelled
 documents:
 
-- Cutoffs are tested from the loosest to the strictest. One passes if the exact binomial
-  bound on the share of good documents that it rejects stays within the allowed risk;
-  the first failure ends the test, so testing many cutoffs needs no correction.
-- The risk is divided among the rules, and the chance of a wrong certificate among all
-  rules and strata (Bonferroni).
-- Of the cutoffs that pass, the one with the largest gap between the rejected shares of
-  poor and of good documents is used. Without any, the rule rejects nothing there.
+- The rules are tested together, with one cutoff for all, from the loosest to the
+  strictest. A cutoff passes if the exact binomial bound on the share of good documents
+  that any of the rules rejects stays within the allowed risk; the first failure ends the
+  test, so testing many cutoffs needs no correction.
+- Where good documents break one rule often, the others can still be used without it:
+  each smaller set of rules is tested in the same way. The chance of a wrong certificate
+  is divided among strata and sets (Bonferroni), and nearly all of it goes to the full
+  set, so that few labels are enough.
+- Of all that passes, the set and cutoff with the largest gap between the rejected shares
+  of poor and of good documents are used. Without any, no rule rejects anything there.
 
 So with probability `confidence`, the cutoffs together reject at most `risk` of the good
 documents of every stratum. Everything is made of built-in column functions.
@@ -19,6 +22,8 @@ documents of every stratum. Everything is made of built-in column functions.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -35,6 +40,8 @@ RULES = {
     "repeats": "n_repeat_words / greatest(n_words, 1)",
 }
 CUTOFFS = (1.0, 0.8, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.05, 0.02)
+RULE_SETS = [" ".join(names) for n in range(len(RULES), 0, -1) for names in itertools.combinations(RULES, n)]
+SMALLER_SETS_SHARE = 0.1  # of the chance of a wrong certificate
 
 
 def _let(value: Column, then) -> Column:
@@ -116,24 +123,29 @@ def certified_cutoffs(labelled: DataFrame, risk: float = 0.03, confidence: float
     Documents that fail the fixed rules count neither way, nor do those without a label.
     """
     tested = labelled.where(F.col("good").isNotNull() & ~base_failed())
-    shares = F.explode(F.create_map(*[x for name, share in RULES.items() for x in (F.lit(name), F.expr(share))]))
+    worst = F.explode(F.create_map(*[x for names in RULE_SETS for x in (
+        F.lit(names), F.array_max(F.array(*[F.expr(RULES[name]) for name in names.split()])))]))
     above = [F.sum((F.col("value") > c).cast("long")).alias(f"above_{i}") for i, c in enumerate(CUTOFFS)]
-    counts = tested.select("stratum", "good", shares).groupBy("stratum", "key", "good").agg(F.count("*").alias("n"), *above)
+    counts = tested.select("stratum", "good", worst).groupBy("stratum", "key", "good").agg(F.count("*").alias("n"), *above)
     steps = F.posexplode(F.array(*[F.struct(F.lit(c).alias("cutoff"), F.col(f"above_{i}").alias("above"))
                                    for i, c in enumerate(CUTOFFS)])).alias("step", "at")
     count = lambda good, value: F.coalesce(F.max(F.when(F.col("good") == good, value)), F.lit(0).cast("long"))
     by_cutoff = counts.select("stratum", "key", "good", "n", steps).groupBy("stratum", "key", "step", "at.cutoff").agg(
         count(True, F.col("n")).alias("good"), count(True, F.col("at.above")).alias("lost"),
         count(False, F.col("n")).alias("poor"), count(False, F.col("at.above")).alias("caught"))
-    allowed = risk / len(RULES)
     strata = tested.select(F.count_distinct(F.coalesce("stratum", F.lit(""))).alias("strata"))
+    weight = F.when(F.col("key") == RULE_SETS[0], 1 - SMALLER_SETS_SHARE).otherwise(
+        SMALLER_SETS_SHARE / (len(RULE_SETS) - 1))
     judged = by_cutoff.crossJoin(F.broadcast(strata)).withColumn(  # a single row
-        "passes", F.when(F.col("lost") < allowed * F.col("good"), binomial_tail(F.col("good"), F.col("lost"), allowed)
-                         <= (1 - confidence) / (F.col("strata") * len(RULES))).otherwise(False))
+        "passes", F.when(F.col("lost") < risk * F.col("good"), binomial_tail(F.col("good"), F.col("lost"), risk)
+                         <= (1 - confidence) * weight / F.col("strata")).otherwise(False))
     looser = Window.partitionBy("stratum", "key").orderBy("step")
     gap = F.col("caught") / F.greatest("poor", F.lit(1)) - F.col("lost") / F.col("good")
-    return judged.withColumn("passes", F.min("passes").over(looser)).where("passes").groupBy(
-        "stratum", F.col("key").alias("rule")).agg(F.max(F.struct(gap, -F.col("step"), "cutoff"))["cutoff"].alias("cutoff"))
+    names = F.split("key", " ")
+    # Of equal gaps, the loosest cutoff with the most rules.
+    best = F.max(F.struct(gap, -F.col("step"), F.size(names), names.alias("rules"), "cutoff"))
+    return judged.withColumn("passes", F.min("passes").over(looser)).where("passes").groupBy("stratum").agg(
+        best.alias("best")).select("stratum", F.explode("best.rules").alias("rule"), "best.cutoff")
 
 
 def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.03, confidence: float = 0.95, id_col: str = "doc_id",

@@ -108,6 +108,22 @@ def test_cutoffs_are_certified(spark):
     assert tail.first().p == pytest.approx(176 / 1024)
 
 
+def test_few_labels_certify_the_rules_together(spark):
+    draw = random.Random(8)
+    rows = []
+    for lang, size in {"aa": 200, "bb": 200, "cc": 200, "dd": 500}.items():
+        for i in range(size):
+            words = ["word%d" % draw.randint(0, 9999) for _ in range(60)]
+            if i % 5 == 0:  # poor: a symbol for every third word
+                words[::3] = [w + "#" for w in words[::3]]
+            elif lang == "dd" and i % 5 == 1:  # good, but in capitals
+                words = [w.upper() for w in words]
+            rows.append((len(rows), " ".join(words), lang, int(i % 5 > 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    verdicts = quality_rules.judge(docs.drop("quality"), docs.select("doc_id", "quality"))
+    assert {r.doc_id for r in verdicts.where("kept").collect()} == {r[0] for r in rows if r[3]}
+
+
 def test_jump_shards_move_only_to_the_new_one(spark):
     keys = spark.range(20000).select("id", *[sharding.jump_shard(F.col("id"), n).alias(f"s{n}") for n in (1, 7, 8)])
     rows = keys.collect()
