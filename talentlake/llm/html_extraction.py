@@ -28,6 +28,11 @@ NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"
 
 # Elements whose content is never text of the page.
 HIDDEN = frozenset("script style template noscript title textarea select button svg math iframe object head".split())
+# Of these, the ones that hold no elements and reach to the end of the page without an end tag.
+RAW_TEXT = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in ("script", "style", "title", "textarea")}
+# The ones that may hold others of their kind, and the ones that a slash closes.
+NESTING = frozenset("svg math object template".split())
+DRAWINGS = ("svg", "math")
 # Elements that hold blocks.
 CONTAINERS = frozenset("""address article aside blockquote body center details dialog div dl fieldset figure footer form
     header main menu nav ol section table ul""".split())
@@ -89,6 +94,46 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
                    parent.in_article or tag in ("article", "main"))
 
 
+@dataclass
+class Mark:
+    """A tag, or a comment or hidden element without a tag name, and where it starts and ends in the page."""
+
+    start: int
+    end: int
+    tag: str = ""
+    closing: bool = False
+    attributes: str = ""
+
+
+def page_marks(page: str) -> list[Mark]:
+    """The tags of a page in order, with hidden elements whole; those without an end tag are their start tag alone."""
+    marks: list[Mark] = []
+    unclosed: dict[str, list[Mark]] = {tag: [] for tag in HIDDEN}
+    at = 0
+    while found := MARKUP.search(page, at):
+        at = found.end()
+        tag, closing = (found[2] or "").lower(), bool(found[1])
+        if tag not in HIDDEN:
+            marks.append(Mark(found.start(), at, tag, closing, found[3] or ""))
+            continue
+        mark = Mark(found.start(), at)
+        marks.append(mark)
+        in_drawing = tag in DRAWINGS or any(unclosed[drawing] for drawing in DRAWINGS)
+        if closing:
+            if unclosed[tag]:
+                unclosed[tag].pop().end = at
+        elif in_drawing and found[3].endswith("/"):
+            continue
+        elif tag in RAW_TEXT:
+            end = RAW_TEXT[tag].search(page, at)
+            mark.end = at = end.end() if end else len(page)
+        else:
+            if tag not in NESTING:
+                unclosed[tag].clear()
+            unclosed[tag].append(mark)
+    return marks
+
+
 def page_nodes(page: str) -> tuple[list[Node], list[tuple[int, int, float]]]:
     """The nodes of a page in order, and its smoothness edges with their costs."""
     stack = [Element("", 0.0, 0)]
@@ -126,21 +171,15 @@ def page_nodes(page: str) -> tuple[list[Node], list[tuple[int, int, float]]]:
             if links:
                 linked += len(text.split())
 
-    while found := MARKUP.search(page, at):
-        add_text(page[at:found.start()])
-        at = found.end()
-        if not found[2]:
+    for mark in page_marks(page):
+        if mark.start < at:  # in a hidden element
             continue
-        tag, closing = found[2].lower(), bool(found[1])
-        if tag in HIDDEN:
-            if not closing and (end := re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)):
-                at = end.end()
-            elif not closing and tag != "head":
-                at = len(page)
-        elif tag in CONTAINERS:
+        add_text(page[at:mark.start])
+        at, tag, closing = mark.end, mark.tag, mark.closing
+        if tag in CONTAINERS:
             end_block()
             if not closing:
-                stack.append(_open(tag, found[3], stack[-1]))
+                stack.append(_open(tag, mark.attributes, stack[-1]))
             elif any(e.tag == tag for e in stack):
                 while stack.pop().tag != tag:
                     pass

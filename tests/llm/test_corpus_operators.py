@@ -231,6 +231,15 @@ def test_main_text_of_pages(spark):
     assert found == {1: "A & B\nFirst bold text.\nSecond.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("hidden", [
+    '<svg class="icon"/>', "<math/>", "<button>", "<select>", '<object data="x">', "<svg><svg></svg><title/>Icon</svg>",
+    "<button><button>Buy</button>", "<script>'<svg>'</script>", "<template><svg></template>"])
+def test_text_after_hidden_elements_stays(hidden):
+    page = f"<article><p>First.</p>{hidden}<p>Second.</p><svg><text>Icon</text></svg><p>Third.</p></article>"
+    assert html_extraction.main_text(page) == "First.\nSecond.\nThird."
+    assert html_extraction.main_text("<article><p>First.</p><script>let x = '<p>Second.</p>'") == "First."
+
+
 def test_least_cut_against_all_labellings():
     draw = random.Random(6)
     for _ in range(200):
