@@ -57,12 +57,18 @@ SMOOTHNESS = 1.5
 
 @dataclass
 class Element:
-    """An open container: its tag, and the sum of what it and its parents say."""
+    """An open container: its tag, and the sum of what it and its parents say.
+
+    Around an article, a name such as `no-sidebar` or a form often tells of the page's
+    layout only, so `article_score` leaves these out; within one, they count.
+    """
 
     tag: str
     score: float
     depth: int
     in_article: bool = False
+    article_score: float = 0.0  # what an article or main element in it starts from
+    within: bool = False  # whether it is an article or in one; main elements don't count
     last_node: int | None = None
 
 
@@ -82,16 +88,23 @@ class Node:
 
 
 def _open(tag: str, attributes: str, parent: Element) -> Element:
-    names = {w for value in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
+    values = [] if tag == "body" else NAMES.findall(attributes)
+    names = {w for value in values for w in re.split(r"[^a-z]+", value.lower())}
     score = PLAIN_ELEMENTS.get(tag, 0.0)
     if tag == "header" and not parent.in_article:
         score = CLUTTER
+    is_article = tag in ("article", "main")
+    before = parent.article_score if is_article else parent.score
+    article_score = parent.article_score + (0.0 if tag == "form" else score)
     if names & CLUTTER_NAMES:
         score += CLUTTER
     elif names & CONTENT_NAMES:
         score += CONTENT
-    return Element(tag, max(-18.0, min(8.0, parent.score + score)), parent.depth + 1,
-                   parent.in_article or tag in ("article", "main"))
+        article_score += CONTENT
+    total = max(-18.0, min(8.0, before + score))
+    within = parent.within or tag == "article"
+    return Element(tag, total, parent.depth + 1, parent.in_article or is_article,
+                   total if within else max(-18.0, min(8.0, article_score)), within)
 
 
 @dataclass

@@ -240,6 +240,17 @@ def test_text_after_hidden_elements_stays(hidden):
     assert html_extraction.main_text("<article><p>First.</p><script>let x = '<p>Second.</p>'") == "First."
 
 
+@pytest.mark.parametrize("around", [
+    '<body class="single-post no-sidebar">', '<div class="has-sidebar">', '<form id="page">',
+    '<div id="comments-open"><form>'])
+def test_names_around_an_article_do_not_drop_it(around):
+    page = f"""{around}<nav>Menu</nav><article><p>First.</p><div class="comments"><article>Nice one</article></div>
+        </article><aside><article>Read this too</article></aside>"""
+    assert html_extraction.main_text(page) == "First."
+    for start in ('<body class="no-sidebar"><div class="content">', '<main><div class="with-banner"><article>'):
+        assert html_extraction.main_text(f"{start}<p>Text.</p>") == "Text."
+
+
 def test_least_cut_against_all_labellings():
     draw = random.Random(6)
     for _ in range(200):
