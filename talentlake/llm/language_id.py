@@ -6,8 +6,8 @@ weights are trained by follow-the-regularised-leader with an elastic net, which
 most of them at zero, and a temperature fitted on labelled texts that the training
 didn't see makes the scores honest.
 
-The model is fitted on a bounded sample (`most_per_language`), the document frequencies
-with it; every text is then read to its end.
+The document frequencies are counted over all labelled texts, and the weights are fitted
+on a bounded sample of these (`most_per_language`); every text is then read to its end.
 """
 
 from __future__ import annotations
@@ -82,16 +82,12 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[str], alpha: float = 0.5, beta: float = 1.0,
-        l1: float = 0.02, l2: float = 0.01, epochs: int = 2) -> LanguageModel:
-    """Train on texts given as (distinct features, counts)."""
+def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[str], idf: np.ndarray, alpha: float = 0.5,
+        beta: float = 1.0, l1: float = 0.02, l2: float = 0.01, epochs: int = 2) -> LanguageModel:
+    """Train on texts given as (distinct features, counts), with the IDF of every feature."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros(0, np.float32))
-    frequency = np.zeros(FEATURES)
-    for features, _ in rows:
-        frequency[features] += 1
-    idf = np.log((1 + len(rows)) / (1 + frequency)) + 1
     scale = 50.0  # brings the small relative frequencies near one
     z, n = (np.zeros((FEATURES + 1, len(languages))) for _ in range(2))
 
@@ -141,6 +137,29 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                for parts in zip(*counted))], ["class", "features", "counts"])
 
 
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of the task's texts each feature occurs; the last one, FEATURES, stands for any feature."""
+    letters = letter_table()
+    texts, seen = np.zeros(FEATURES + 1, np.int64), np.zeros(FEATURES + 1, bool)
+    for batch in text_slices(batches, "text"):
+        for features in ngram_features(batch["text"], letters):
+            if len(features):
+                seen[features] = seen[FEATURES] = True
+                texts[np.flatnonzero(seen)] += 1
+                seen[features] = False
+    found = np.flatnonzero(texts)
+    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(texts[found])], ["feature", "texts"])
+
+
+def inverse_frequencies(texts: DataFrame) -> np.ndarray:
+    """The IDF of every feature over the column `text`."""
+    counted = texts.select("text").mapInArrow(_count_texts, "feature int, texts long")
+    frequency = np.zeros(FEATURES + 1)
+    for feature, count in counted.groupBy("feature").agg(F.sum("texts")).collect():  # a row per feature at most
+        frequency[feature] = count
+    return np.log((1 + frequency[FEATURES]) / (1 + frequency[:FEATURES])) + 1
+
+
 def train(docs: DataFrame, label: Column, most_per_language: int = 1000, id_col: str = "doc_id",
           text_col: str = "text") -> LanguageModel:
     """Fit on at most `most_per_language` documents of each non-null label.
@@ -153,7 +172,7 @@ def train(docs: DataFrame, label: Column, most_per_language: int = 1000, id_col:
         F.octet_length("features") > 0).collect()
     counted.sort(key=lambda r: (r["class"], r["features"]))
     rows = [(np.frombuffer(r["features"], "<u4"), np.frombuffer(r["counts"], "<u4")) for r in counted]
-    return fit(rows, [r["class"] for r in counted])
+    return fit(rows, [r["class"] for r in counted], inverse_frequencies(labelled.where("label is not null")))
 
 
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -210,6 +210,18 @@ def test_every_language_is_trained_on(spark):
         assert np.mean([r.lang_pred == language for r in found if r.lang == language]) > 0.9
 
 
+def test_document_frequencies_count_all_labelled_texts(spark, docs, monkeypatch):
+    monkeypatch.setattr(language_id, "fit", lambda rows, labels, idf=None: (len(rows), idf))
+    sampled, idf = language_id.train(docs, F.col("lang"), most_per_language=5)
+    labelled = pa.array([t for i, t in enumerate(make_texts()) if i % 3], pa.string())
+    found = [set(f.tolist()) for f in language_id.ngram_features(labelled, language_id.letter_table()) if len(f)]
+    frequency = np.zeros(language_id.FEATURES)
+    for features in found:
+        frequency[list(features)] += 1
+    assert sampled <= 10 < len(found)
+    assert idf == pytest.approx(np.log((1 + len(found)) / (1 + frequency)) + 1)
+
+
 def test_quality_classifier_on_unseen_documents(spark, docs):
     draw = random.Random(5)
     rows = [(i, " ".join("word%d" % draw.randint(0, 99) + ("***" if i % 3 == 0 else "") for _ in range(30)), "en", "s", 99)
