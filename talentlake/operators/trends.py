@@ -93,3 +93,30 @@ def listing_changes(job: DataFrame) -> DataFrame:
               .when(F.col("is_listed"), F.lit("new"))
               .otherwise(F.lit("gone")))
     return both.select("dt", "job_id", "prev_dt", status.alias("status"))
+
+
+def technology_pairs(job: DataFrame, technology: DataFrame, job_technology: DataFrame) -> DataFrame:
+    """Technologies that jobs ask for together, and how much more often than by chance.
+
+    A job counts once however many days it is listed. One row per pair that at least one
+    job has: `jobs` with both, the shares of these among the jobs with either one, and
+    `lift`, which is 1 for technologies that meet only by chance. Each job gives the pairs
+    of its own few tags, which are counted within each task before the shuffle.
+    """
+    tags = known_bridge(job, technology, job_technology).where(F.col("technology_name").isNotNull()).groupBy(
+        "job_id").agg(F.sort_array(F.collect_set("technology_name")).alias("tags"))
+    # A tag also makes a pair with itself, which counts the jobs that have it.
+    pairs = tags.select("tags", F.posexplode("tags").alias("place", "technology_b")).select(
+        F.explode(F.slice("tags", F.lit(1), F.col("place") + 1)).alias("technology_a"), "technology_b")
+    counts = pairs.groupBy("technology_a", "technology_b").agg(F.count("*").alias("jobs")).checkpoint()
+
+    def alone(side: str) -> DataFrame:
+        return counts.where("technology_a = technology_b").select(
+            F.col("technology_a").alias(f"technology_{side}"), F.col("jobs").alias(f"jobs_{side}"))
+
+    total = job.agg(F.count_distinct("job_id").cast("double").alias("total"))
+    return counts.where("technology_a != technology_b").join(alone("a"), "technology_a").join(
+        alone("b"), "technology_b").crossJoin(F.broadcast(total)).select(  # a single row
+        "technology_a", "technology_b", "jobs", (F.col("jobs") / F.col("jobs_a")).alias("share_a"),
+        (F.col("jobs") / F.col("jobs_b")).alias("share_b"),
+        (F.col("jobs") * F.col("total") / (F.col("jobs_a").cast("double") * F.col("jobs_b"))).alias("lift"))

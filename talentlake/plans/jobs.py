@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.functions import columns as C
-from talentlake.operators import extract, model, normalize, pages, search, trends
+from talentlake.operators import extract, health, model, normalize, pages, search, trends, vacancies
 from talentlake.plans import daily
 from talentlake.schemas import (
     NORMALIZED_POSTING_COLUMNS,
     PARSED_POSTING_COLUMNS,
     PARSED_POSTINGS,
 )
-from talentlake.session import fresh_folder
+from talentlake.session import fresh_folder, shared_root
 from talentlake.sources import lake
 from talentlake.sources.tables import ModelTables, read_table, table_path
 
@@ -481,3 +481,33 @@ def listing_changes(spark: SparkSession, d: str) -> DataFrame:
 def cross_post_groups(spark: SparkSession, d: str) -> DataFrame:
     """Postings merged by cross-board deduplication, with group size and the kept one."""
     return model.cross_post_groups(_normalized(spark, d))
+
+
+def technology_pairs(spark: SparkSession, d: str) -> DataFrame:
+    """Technologies asked for together, over all jobs ever listed."""
+    shared_root(spark)
+    t = ModelTables.read(spark, d)
+    return trends.technology_pairs(t.job, t.technology, t.job_technology)
+
+
+def link_vacancies(spark: SparkSession, d: str) -> DataFrame:
+    """Every posting with the vacancy it advertises, over all boards and run dates."""
+    return vacancies.link_vacancies(_required(spark, d))
+
+
+def job_versions(spark: SparkSession, d: str) -> DataFrame:
+    """The stored job history condensed into versions with validity dates."""
+    return vacancies.job_versions(_t(spark, d, "job"))
+
+
+# Health of stored data.
+
+
+def audit_model(spark: SparkSession, d: str) -> DataFrame:
+    """Per run date, rows of the stored model that fit no other and keys that are wrong."""
+    return health.audit_model(**ModelTables.read(spark, d).as_dict())
+
+
+def field_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """How often each board's postings fill each field, against earlier run dates."""
+    return health.field_coverage(_t(spark, d, "parsed_postings"))
