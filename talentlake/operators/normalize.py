@@ -7,6 +7,8 @@ native expressions; the deduplication is one shuffle on that key.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,28 +44,21 @@ def map_postings(parsed: DataFrame) -> DataFrame:
     return out
 
 
-def posting_preference() -> list[Column]:
+PREFERENCE_COLUMNS = ("salary_rs", "employment_type", "modality", "seniority", "tech_stack", "source", "job_id",
+                      "job_url", "title", "company", "city")
+
+
+def posting_preference(columns: Collection[str] = NORMALIZED_POSTING_COLUMNS) -> list[Column]:
     """Total order that picks the kept posting among those sharing a key.
 
     The latest collection date wins; the remaining columns break ties so the choice
     never depends on input order or partitioning, and a recomputed partition picks
-    the same row.
+    the same row. For postings that lack some columns, pass the `columns` they have.
     """
-    return [
-        F.col("collecting_date").desc_nulls_last(),
-        F.col("salary_rs").asc_nulls_last(),
-        F.col("employment_type").asc_nulls_last(),
-        F.col("modality").asc_nulls_last(),
-        F.col("seniority").asc_nulls_last(),
-        F.col("tech_stack").asc_nulls_last(),
-        F.col("source").asc_nulls_last(),
-        F.col("job_id").asc_nulls_last(),
-        F.col("job_url").asc_nulls_last(),
-        F.col("title").asc_nulls_last(),
-        F.col("company").asc_nulls_last(),
-        F.col("city").asc_nulls_last(),
-        F.col("dt").desc_nulls_last(),
-    ]
+    order = [F.col("collecting_date").desc_nulls_last(), *(F.col(c).asc_nulls_last() for c in PREFERENCE_COLUMNS),
+             F.col("dt").desc_nulls_last()]
+    names = ["collecting_date", *PREFERENCE_COLUMNS, "dt"]
+    return [column for name, column in zip(names, order) if name in columns]
 
 
 def keep_first(df: DataFrame, key: list[str] | tuple[str, ...], order: list[Column]) -> DataFrame:

@@ -85,7 +85,7 @@ def _partition_folders(spark: SparkSession, path: str, partition_cols: Sequence[
     if not path_exists(spark, path):
         return []
     jvm = spark.sparkContext._jvm
-    _root, fs = _hadoop_path(spark, path)
+    _root, fs = hadoop_path(spark, path)
     found = []
     for pattern in _day_globs(path, partition_cols, days):
         statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)) or []
@@ -125,14 +125,14 @@ def read_partitions(spark: SparkSession, path: str, fmt: str, schema: StructType
     return reader.option("basePath", path).load(folders)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -349,7 +349,7 @@ class StoredModel:
             setattr(self, name, scan_model_history(spark, root, name, days))
 
 
-# Named tables, plain Parquet writes, merges and file listings.
+# Named tables, plain Parquet writes and file listings.
 
 
 def publish_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
@@ -374,56 +374,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: str | Sequence[str] |
     writer.parquet(path)
 
 
-def _versions(spark: SparkSession, path: str, committed: bool = True) -> list[int]:
-    """Versions of a merged table, its folders v<n>; committed ones hold a _SUCCESS marker."""
-    jvm = spark.sparkContext._jvm
-    root, fs = _hadoop_path(spark, path)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and re.fullmatch(r"v\d{10}", name):
-            if not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[1:]))
-    return sorted(out)
-
-
-def read_merged_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The latest committed version of a table kept by `merge_table`."""
-    versions = _versions(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {path}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(posixpath.join(path, f"v{versions[-1]:010d}"))
-
-
-def merge_table(new_rows: DataFrame, path: str, key: Sequence[str], order=None) -> DataFrame:
-    """Upsert rows into a table, keeping one row per key, new rows winning.
-
-    Each write goes to a new version folder and becomes visible only once Spark has
-    committed it (its _SUCCESS marker), so a failed write leaves the previous version
-    readable and intact. On first write the table is created from the new rows,
-    deduplicated the same way. `order` ranks rows within a key among equals. The table
-    keeps the columns of both sides; a row has null in those that its side lacks.
-    """
-    from talentlake.operators.normalize import keep_first
-
-    spark = new_rows.sparkSession
-    versions = _versions(spark, path)
-    order = list(order or [])
-    incoming = new_rows.withColumn("__is_new", F.lit(1))
-    if versions:
-        stored = read_merged_table(spark, path).withColumn("__is_new", F.lit(0))
-        incoming = incoming.unionByName(stored, allowMissingColumns=True)
-    merged = keep_first(incoming, list(key), [F.col("__is_new").desc(), *order]).drop("__is_new")
-    # A failed write leaves a folder that is never committed; its number isn't used again.
-    taken = _versions(spark, path, committed=False)
-    target = posixpath.join(path, f"v{(taken[-1] + 1 if taken else 1):010d}")
-    merged.write.mode("errorifexists").parquet(target)
-    return read_merged_table(spark, path, merged.schema)
-
-
 def scan_lake_files(spark: SparkSession, prefix: str, with_content: bool = False) -> DataFrame:
     """Files under a prefix as (path, length, modification_time[, content]).
 

@@ -92,19 +92,6 @@ def test_empty_day_is_emptied_in_snapshot(spark):
     assert lake.scan_daily_snapshot(spark, path, days[0]).count() == 0
 
 
-def test_merge_table_new_rows_win(spark):
-    path = os.path.join(scratch(), "merged")
-    old = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "job_id string, v int")
-    new = spark.createDataFrame([("b", 30), ("c", 40), ("c", 41)], "job_id string, v int")
-    first = lake.merge_table(old, path, ["job_id"], [F.col("v")])
-    assert rows(first) == Counter({("a", 1): 1, ("b", 3): 1})
-    merged = lake.merge_table(new, path, ["job_id"], [F.col("v")])
-    assert rows(merged) == Counter({("a", 1): 1, ("b", 30): 1, ("c", 40): 1})
-    # A version folder without a commit marker is never read.
-    os.makedirs(os.path.join(path, "v0000000099"))
-    assert rows(lake.read_merged_table(spark, path)) == rows(merged)
-
-
 def test_publish_twice_leaves_one_copy(spark):
     df = spark.createDataFrame([(1, "x"), (2, "y")], "id int, s string")
     location = os.path.join(scratch(), "named")
@@ -147,18 +134,3 @@ def test_scan_raw_pages_reads_indented_files(spark):
     got = lake.scan_raw_pages(spark, root, multi_line=True)
     assert sorted((r.source_slug, str(r.dt), r.page) for r in got.collect()) == [
         ("a", "2026-11-17", 1), ("a", "2026-11-17", 2), ("a", "2026-11-17", 3)]
-
-
-def test_merge_keeps_the_columns_of_both_sides(spark):
-    path = tempfile.mkdtemp(prefix="talentlake-merge-") + "/table"
-    lake.merge_table(spark.createDataFrame([(1, "a"), (2, "b")], "id int, old string"), path, ["id"])
-    merged = lake.merge_table(spark.createDataFrame([(2, 5), (3, 6)], "id int, new int"), path, ["id"])
-    assert {(r.id, r.old, r.new) for r in merged.collect()} == {(1, "a", None), (2, None, 5), (3, None, 6)}
-
-
-def test_merge_after_a_failed_write(spark):
-    path = tempfile.mkdtemp(prefix="talentlake-merge-") + "/table"
-    rows = spark.createDataFrame([(1, "a")], "id int, text string")
-    lake.merge_table(rows, path, ["id"])
-    os.mkdir(path + "/v0000000002")  # what a write that never committed leaves behind
-    assert lake.merge_table(rows, path, ["id"]).count() == 1
