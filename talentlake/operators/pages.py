@@ -89,14 +89,15 @@ def in_manifest(pages: DataFrame, boards: DataFrame) -> DataFrame:
 
 
 def collect_day(pages: DataFrame, boards: DataFrame, days=None) -> DataFrame:
-    """Daily intake: pages before each board-day's first failure (every response of the
-    board-day counts), then only registry boards' pages in the page manifest, with slug.
+    """Daily intake: of the registry boards' responses in the page manifest, those before
+    each board-day's first failure, with slug. Failed responses outside the manifest end
+    nothing, as no fetcher asks for such pages.
 
     `days` narrows the run dates; one date at a time gives the same rows as all.
     """
     if days is not None:
         pages = pages.where(F.col("dt").isin(list(days)))
-    kept = in_manifest(pages_before_failure(pages), boards)
+    kept = pages_before_failure(in_manifest(pages, boards))
     return kept.select(
         "source", C.source_slug("source").alias("source_slug"),
         *[c for c in RAW_PAGE_COLUMNS if c != "source"],

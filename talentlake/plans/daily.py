@@ -19,7 +19,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from talentlake.functions import columns as C
 from talentlake.operators.extract import extract_postings
@@ -28,6 +28,7 @@ from talentlake.operators.normalize import normalize_postings
 from talentlake.operators.pages import collect_day as collect_pages
 from talentlake.schemas import EXTRACTED_POSTING_COLUMNS, PARSED_POSTINGS
 from talentlake.sources import lake
+from talentlake.sources.old_pages import read_old_pages
 
 
 def _days(days: Iterable) -> list:
@@ -39,20 +40,35 @@ def all_days(df: DataFrame) -> list:
     return sorted(r.dt for r in df.select("dt").distinct().collect() if r.dt is not None)
 
 
-def _folders(spark: SparkSession, only: Iterable[str] | None) -> list[str] | None:
+def _folders(spark: SparkSession, only: list[str] | None) -> list[str] | None:
     """Folder keys of the boards that a run is limited to."""
     if only is None:
         return None
     named = spark.createDataFrame([(name,) for name in only], "name string")
-    return [r.slug for r in named.select(C.source_slug("name").alias("slug")).collect()]
+    return [r.slug for r in named.select(C.source_slug("name").alias("slug")).distinct().collect()]
 
 
-def _of_boards(df: DataFrame, only: Iterable[str] | None) -> DataFrame:
-    return df if only is None else df.where(F.col("source").isin(list(only)))
+def _of_boards(df: DataFrame, only: list[str] | None) -> DataFrame:
+    return df if only is None else df.where(F.col("source").isin(only))
+
+
+def _with_neighbours(rows: DataFrame, stored: DataFrame, only: list[str] | None) -> DataFrame:
+    """A limited run's rows, and the stored ones of other boards that share a folder with its boards.
+
+    Names that differ only in dots and capitals have the same folder, which is replaced as
+    a whole, so the other boards' rows are written again.
+    """
+    if only is None:
+        return rows
+    own = F.coalesce(F.col("source").isin(only), F.lit(False))
+    shared = F.col("source_slug").isin(_folders(rows.sparkSession, only))  # reads these folders only
+    # Stored first, as these rows are read from the folders that the write replaces.
+    others = stored.where(~own & shared).select(*rows.columns).checkpoint()
+    return rows.unionByName(others)
 
 
 def collect_day(spark: SparkSession, pages: DataFrame, boards: DataFrame, lake_root: str,
-                days: Iterable, only: Iterable[str] | None = None) -> DataFrame:
+                days: Iterable, only: list[str] | None = None) -> DataFrame:
     """Land the registry pages fetched before each board-day's first failure.
 
     Here and below, `only` limits the run to boards with these names and leaves what is
@@ -61,24 +77,28 @@ def collect_day(spark: SparkSession, pages: DataFrame, boards: DataFrame, lake_r
     days = _days(days)
     path = lake.lake_path(lake_root, lake.BRONZE_PAGES)
     kept = collect_pages(_of_boards(pages, only), boards, days)
+    kept = _with_neighbours(kept, lake.scan_raw_pages(spark, path, days=days), only)
     lake.land_raw_pages(kept, path, days=days, boards=_folders(spark, only))
     return lake.scan_raw_pages(spark, path, days=days, sources=only)
 
 
 def parse_day(spark: SparkSession, boards: DataFrame, lake_root: str, days: Iterable,
-              only: Iterable[str] | None = None) -> DataFrame:
+              only: list[str] | None = None) -> DataFrame:
     """Extract postings from the landed pages of the dates; keep the page number."""
     days = _days(days)
     landed = lake.scan_raw_pages(spark, lake.lake_path(lake_root, lake.BRONZE_PAGES), days=days,
                                  sources=only)
     postings = extract_postings(landed, boards)
     path = lake.lake_path(lake_root, lake.SILVER_PARSED)
+    stored = lake.scan_postings_jsonl(spark, path, days=days, schema=PARSED_WITH_FOLDER)
+    postings = _with_neighbours(postings, stored, only)
     lake.write_postings_jsonl(postings, path, days=days, boards=_folders(spark, only))
     return _of_boards(read_parsed(spark, lake_root, days), only)
 
 
 # Parsed postings as the parse job stores them: the posting fields plus the page number.
 PARSED_WITH_PAGE = StructType(PARSED_POSTINGS.fields + [StructField("page", IntegerType())])
+PARSED_WITH_FOLDER = StructType(PARSED_WITH_PAGE.fields + [StructField("source_slug", StringType())])
 
 
 def read_parsed(spark: SparkSession, lake_root: str, days=None) -> DataFrame:
@@ -89,13 +109,14 @@ def read_parsed(spark: SparkSession, lake_root: str, days=None) -> DataFrame:
 
 
 def normalize_day(spark: SparkSession, parsed: DataFrame, lake_root: str, days: Iterable,
-                  only: Iterable[str] | None = None) -> DataFrame:
+                  only: list[str] | None = None) -> DataFrame:
     """Normalize parsed postings of the dates and store them per board-day."""
     days = _days(days)
     parsed = parsed.where(F.col("dt").isin([F.lit(d).cast("date") for d in days]))
     path = lake.lake_path(lake_root, lake.SILVER_NORMALIZED)
-    lake.write_daily_snapshot(normalize_postings(_of_boards(parsed, only)), path, days=days,
-                              boards=_folders(spark, only))
+    postings = normalize_postings(_of_boards(parsed, only))
+    postings = _with_neighbours(postings, lake.scan_snapshot(spark, path, days=days), only)
+    lake.write_daily_snapshot(postings, path, days=days, boards=_folders(spark, only))
     return lake.scan_snapshot(spark, path, days=days, sources=only)
 
 
@@ -109,14 +130,13 @@ def model_day(spark: SparkSession, lake_root: str, days: Iterable) -> DataFrame:
 
 
 def refresh_days(spark: SparkSession, pages: DataFrame, boards: DataFrame, lake_root: str,
-                 days: Iterable, only: Iterable[str] | None = None) -> DataFrame:
+                 days: Iterable, only: list[str] | None = None) -> DataFrame:
     """Rebuild every layer for the dates, from fetched pages to the five tables.
 
     The tables of a date are always built from all boards.
     Returns the stored job table of those dates. Running it twice changes nothing.
     """
     days = _days(days)
-    only = None if only is None else list(only)
     collect_day(spark, pages, boards, lake_root, days, only)
     parse_day(spark, boards, lake_root, days, only)
     normalize_day(spark, read_parsed(spark, lake_root, days), lake_root, days, only)
@@ -126,3 +146,15 @@ def refresh_days(spark: SparkSession, pages: DataFrame, boards: DataFrame, lake_
 def gold_root(lake_root: str) -> str:
     """Folder of the five model tables in a lake."""
     return posixpath.join(lake_root, lake.GOLD)
+
+
+def import_old_pages(spark: SparkSession, folder: str, boards: DataFrame, lake_root: str) -> DataFrame:
+    """Land pages that a single-machine collector left as files, where the daily jobs read them.
+
+    The run dates of the files are replaced for their boards, and can then be rebuilt from
+    `parse_day` on. See `old_pages.read_old_pages` for the files.
+    """
+    path = lake.lake_path(lake_root, lake.BRONZE_PAGES)
+    pages = read_old_pages(spark, folder, boards)
+    lake.land_raw_pages(pages, path)
+    return lake.scan_raw_pages(spark, path)

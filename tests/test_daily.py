@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from talentlake.plans import daily
 from talentlake.sources import lake
 from talentlake.sources.tables import read_table
+from talentlake.streaming.ingest import arrivals, ingest_new_pages
 from tests.conftest import data_dir
-from tests.rows import norm
+from tests.rows import norm, spark_rows
 
 
 def stored(spark, root):
@@ -84,3 +85,39 @@ def test_run_of_one_board_leaves_the_others(spark):
 
 def snapshot_count(layers, board):
     return sum(n for (_day, row), n in layers["normalized"].items() if board in row)
+
+
+def test_run_of_one_board_keeps_others_of_the_same_folder(spark):
+    raw, boards = (read_table(spark, data_dir("sf0.001"), t) for t in ("raw_pages", "job_boards"))
+    day = daily.all_days(raw)[0]
+    one = raw.where(F.col("dt") == day).join(boards, F.col("source") == F.col("name")).where(
+        "status_code = 200").drop(*boards.columns).orderBy("source").first().source
+    # Two made-up boards whose names differ in a dot, with the pages of a real one.
+    names = ["A.com", "Acom"]
+    twins = [boards.where(F.col("name") == one).withColumn("name", F.lit(n)) for n in names]
+    pages = [raw.where((F.col("source") == one) & (F.col("dt") == day)).withColumn("source", F.lit(n)) for n in names]
+    root = tempfile.mkdtemp(prefix="talentlake-lake-")
+    registry, both = twins[0].unionAll(twins[1]), pages[0].unionAll(pages[1])
+    daily.refresh_days(spark, both, registry, root, [day])
+    first = stored(spark, root)
+    for name in names:
+        daily.refresh_days(spark, both, registry, root, [day], only=[name])
+        assert stored(spark, root) == first
+    daily.refresh_days(spark, both.limit(0), registry, root, [day], only=["A.com"])
+    for layer in ("bronze", "parsed", "normalized"):
+        left = stored(spark, root)[layer]
+        assert left and left == Counter({k: n for k, n in first[layer].items() if "Acom" in k[1]})
+
+
+def test_intake_starts_over_with_a_new_checkpoint(spark):
+    raw, boards = (read_table(spark, data_dir("sf0.001"), t) for t in ("raw_pages", "job_boards"))
+    days = daily.all_days(raw)[:2]
+    root = tempfile.mkdtemp(prefix="talentlake-inbox-")
+    for day in days:
+        raw.where(F.col("dt") == day).write.mode("append").parquet(f"{root}/inbox")
+        # A new checkpoint for each run, which thus meets the files of earlier runs again.
+        ingest_new_pages(spark, f"{root}/inbox", boards, f"{root}/lake", f"{root}/progress-{day}", files_per_batch=2)
+    arrived = arrivals(spark, f"{root}/lake").select(*raw.columns)
+    assert spark_rows(arrived) == spark_rows(raw.where(F.col("dt").isin(days)))
+    daily.refresh_days(spark, raw, boards, f"{root}/batch", days)
+    assert stored(spark, f"{root}/lake") == stored(spark, f"{root}/batch")

@@ -54,6 +54,13 @@ def test_collect_day_keeps_registry_manifest_pages(spark):
     assert one_day == 3 and pages.collect_day(df, boards, [D2]).count() == 0
 
 
+def test_failures_outside_the_manifest_end_no_board_day(spark):
+    boards = spark.createDataFrame([("A", "http://a/", 3, "icon_cards"), ("B", "http://b/", None, "list_items")], JOB_BOARDS)
+    df = raw(spark, [("A", None, 500, D1), ("A", 0, 404, D1), ("A", 1, 200, D1), ("A", 2, 200, D1), ("A", 3, 500, D1),
+                     ("B", 1, 500, D1), ("B", None, 200, D1)])
+    assert {(r.source, r.page) for r in pages.collect_day(df, boards).collect()} == {("A", 1), ("A", 2), ("B", None)}
+
+
 def mapped_rows(df):
     return Counter(tuple(norm(x) for x in r) for r in df.select(*NORMALIZED_POSTING_COLUMNS).collect())
 
