@@ -11,13 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.llm import exact_dedup, html_extraction, language_id, mixing, ngram_join, packing
-from talentlake.llm import quality_classifier, quality_rules, sharding, token_files
+from talentlake.llm import byte_bpe, exact_dedup, filter_audit, html_extraction, language_id, mixing, ngram_join
+from talentlake.llm import packing, quality_classifier, quality_rules, sharding, spelling_variants, token_files
 from talentlake.llm.text import whole_text
 from talentlake.session import fresh_folder
 from talentlake.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
@@ -102,3 +103,22 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the copy that stays of its text."""
     return exact_dedup.copy_groups(_read(spark, tables, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove from each language, in every order."""
+    return filter_audit.audit_filters(_read(spark, tables, "documents"), _read(spark, tables, "labels"))
+
+
+def word_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of seven letters or more with their common forms; one in 31 is misspelt on purpose."""
+    words = spelling_variants.count_words(_read(spark, tables, "documents"), error_rate=31).checkpoint()
+    return spelling_variants.group_variants(words)
+
+
+def byte_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents encoded by a byte-level vocabulary, and what their ids decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    encoded = byte_bpe.encode_documents(_read(spark, tables, "documents"), ranks)
+    return byte_bpe.decode_documents(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
