@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import itertools
 import os
 from collections.abc import Iterator
@@ -25,15 +26,28 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Parts of the batches whose texts have SLICE_BYTES at most, or one longer text."""
+def give_back_memory() -> None:
+    """Return freed memory to the system, which allocators else keep.
+
+    Spark reuses its Python workers, and idle ones would hold what their last task needed.
+    """
+    pa.default_memory_pool().release_unused()
+    library = ctypes.CDLL(None)
+    if hasattr(library, "malloc_trim"):  # only some systems have it
+        library.malloc_trim(0)
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: str,
+                slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches whose texts have `slice_bytes` at most, or one longer text."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + slice_bytes, "right")))
             yield batch.slice(start, stop - start)
+            give_back_memory()
             start = stop
 
 
