@@ -13,7 +13,7 @@ import base64
 import functools
 import itertools
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentlake.llm.batches import arrow_schema, documents, spread, text_slices
+from talentlake.llm.batches import MOST_KNOWN_WORDS, arrow_schema, documents, spread, text_slices
 
 # What the vocabulary's tokens were trained within; merges never cross the ends of a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A word, between spaces, that isn't bounded by characters other than white space.
 LOOSE_WORD = r"^$|^[\p{Z}\x09-\x0D\x{85}]|[\p{Z}\x09-\x0D\x{85}]$"
 JOINED_WORDS = 1000
+SLICE_BYTES = 4 * 1024 * 1024
 
 
 @functools.cache
@@ -44,6 +45,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+@functools.cache
+def token_bytes(path: str) -> list[bytes]:
+    """Each id's bytes; unused ids have none."""
+    ranks = read_ranks(path)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    return tokens
+
+
+def decode(ids: Iterable[int], path: str) -> bytes:
+    """The bytes that ids stand for; those of a whole text are valid UTF-8."""
+    return b"".join(map(token_bytes(path).__getitem__, ids))
+
+
 def merged_parts(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
     """The two tokens whose merge gives this one: what merging leaves before the last step."""
     parts = [token[i:i + 1] for i in range(len(token))]
@@ -54,7 +70,7 @@ def merged_parts(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
 
 
 class ByteTokenizer:
-    """Encodes texts to ids and ids back to bytes."""
+    """Encodes texts to ids, and remembers the ids of words."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the task has one core
@@ -69,10 +85,12 @@ class ByteTokenizer:
         self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        for token, i in ranks.items():
-            self.tokens[i] = token
-        self.lengths = np.array([len(t) for t in self.tokens], np.int64)
+        self.lengths = np.array([len(t) for t in token_bytes(path)], np.int64)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.string())
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     @classmethod
     def shared(cls, path: str) -> ByteTokenizer:
@@ -86,13 +104,26 @@ class ByteTokenizer:
         ids = np.fromiter(itertools.chain.from_iterable(c.ids for c in coded), np.uint32)
         return ids, np.cumsum([len(c) for c in coded], dtype=np.int64)
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of words that follow a space. Many go through the library as one text; as a
-        match begins with each space, the bytes of the tokens tell where a word's ids end."""
-        joined = [" " + " ".join(part) for part in itertools.batched(words.to_pylist(), JOINED_WORDS)]
-        ids, _ = self._encode_texts(joined)
-        ends = np.cumsum(pc.binary_length(words).to_numpy().astype(np.int64) + 1)
-        return ids, np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Positions among the known words of these, which are distinct and follow a space.
+
+        Many new ones go through the library as one text. As a match begins with each
+        space, the bytes of the tokens tell where a word's ids end.
+        """
+        if len(self.known) > MOST_KNOWN_WORDS:
+            self._forget()
+        place = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        place[new] = len(self.known) + np.arange(len(new))
+        added = words.take(pa.array(new))
+        joined = (" " + " ".join(added.slice(start, JOINED_WORDS).to_pylist()) for start in range(0, len(added), JOINED_WORDS))
+        ids = np.concatenate([self.ids[:0], *(self._encode_texts([text])[0] for text in joined)])
+        word_ends = np.cumsum(pc.binary_length(added).to_numpy().astype(np.int64) + 1)
+        ends = np.searchsorted(np.cumsum(self.lengths[ids]), word_ends) + 1
+        self.known = pa.concat_arrays([self.known, added])
+        self.ends = np.concatenate([self.ends, len(self.ids) + ends])
+        self.ids = np.concatenate([self.ids, ids])
+        return place
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids end.
@@ -115,26 +146,22 @@ class ByteTokenizer:
         used &= ~np.repeat(whole, sizes)
         known = np.unique(word[used])
         place = np.zeros(len(coded.dictionary), np.int64)
-        place[known] = np.arange(len(known))
-        ids, ends = self._encode_words(coded.dictionary.take(pa.array(known)))
+        place[known] = self._learn(coded.dictionary.take(pa.array(known)))
         begins = pc.if_else(pa.array(whole), texts, coded.dictionary.take(pa.array(word[firsts])))
         begin_ids, begin_ends = self._encode_texts(begins.to_pylist())
 
-        ids, ends = np.concatenate([ids, begin_ids]), np.concatenate([ends, len(ids) + begin_ends])
+        ids = np.concatenate([self.ids, begin_ids])
+        ends = np.concatenate([self.ends, len(self.ids) + begin_ends])
         places = place[word]
-        places[firsts] = len(known) + np.arange(len(firsts))
+        places[firsts] = len(self.known) + np.arange(len(firsts))
         used[firsts] = True
         starts = np.concatenate([[0], ends[:-1]])
         lengths = np.where(used, (ends - starts)[places], 0)
         return ids[spread(starts[places], lengths)], np.cumsum(lengths)[firsts + sizes - 1]
 
-    def decode(self, ids: Sequence[int]) -> bytes:
-        """The bytes that ids stand for; those of a whole text are valid UTF-8."""
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str, offsets: bool, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         tokenizer = ByteTokenizer.shared(path)
         ids, ends = tokenizer.encode(batch["text"])
         own = list(documents(ids, ends))
@@ -161,8 +188,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, offsets: bool = False, id
 
 def _decode(batches: Iterator[pa.RecordBatch], path: str, ids_at: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tokenizer = ByteTokenizer.shared(path)
-        decoded = [None if ids is None else tokenizer.decode(np.frombuffer(ids, "<u4").tolist())
+        decoded = [None if ids is None else decode(np.frombuffer(ids, "<u4").tolist(), path)
                    for ids in batch.column(ids_at).to_pylist()]
         columns = [*(c.cast(f.type) for c, f in zip(batch.columns, schema)), pa.array(decoded, schema[-1].type)]
         yield pa.RecordBatch.from_arrays(columns, schema=schema)

@@ -173,5 +173,5 @@ def test_byte_token_digests_and_split_characters(spark):
                                        hashlib.sha256((text or "").encode()).hexdigest())
     ids = next(documents(*tokenizer.encode(pa.array(["😀"])))).tolist()
     assert len(ids) > 1  # the character is split over tokens, whose bytes are still kept apart
-    assert b"".join(tokenizer.decode([i]) for i in ids) == tokenizer.decode(ids) == "😀".encode()
+    assert b"".join(byte_bpe.decode([i], RANKS) for i in ids) == byte_bpe.decode(ids, RANKS) == "😀".encode()
     assert byte_bpe.decode_documents(spark.createDataFrame([(None,)], "ids binary"), RANKS).first().decoded is None
