@@ -1,4 +1,4 @@
-"""Near-duplicate documents by an exact Jaccard join on word shingles.
+"""Near-duplicate documents by a Jaccard join on word shingles.
 
 Two documents are linked when their sets of shingles share at least a given percentage
 of their union. The join works in three steps:
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from talentlake.llm.batches import arrow_schema, documents, split_words, text_slices
+from talentlake.llm.batches import arrow_schema, documents, give_back_memory, split_words, text_slices
 from talentlake.llm.bloom import ask_filter, drop_keys, key_filter
 from talentlake.llm.components import connected_components
 
@@ -72,23 +72,25 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 @functools.cache
-def key_factors(percent: int) -> np.ndarray:
-    """The factors of the hashes behind the keys: a row per key, for linking at a percentage."""
+def key_hashes(percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and addends of the hashes behind the keys: a row per key, for linking at a percentage."""
     shared = (min(percent, 99) / 100) ** KEY_HASHES
     keys = math.ceil(math.log(MISSED) / math.log1p(-shared))
-    factors = mix(np.arange(1, keys * KEY_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
-    return factors.astype(np.uint32).reshape(keys, KEY_HASHES)
+    numbers = mix(np.arange(1, keys * KEY_HASHES + 1, dtype=np.uint64)).reshape(keys, KEY_HASHES)
+    return (numbers | np.uint64(1)).astype(np.uint32), (numbers >> np.uint64(32)).astype(np.uint32)
 
 
 def candidate_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The keys of a set that isn't empty, of which a linked set has at least one too."""
-    factors = key_factors(percent)
+    factors, addends = (x.reshape(-1, 1) for x in key_hashes(percent))
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(factors.size, np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(short), 1024):  # so that the products fit in the cache
-        np.minimum(least, (factors.reshape(-1, 1) * short[start:start + 1024]).min(axis=1), out=least)
-    keys = mix(np.arange(len(factors), dtype=np.uint64))
-    for column in least.reshape(factors.shape).T:
+        products = factors * short[start:start + 1024]
+        products += addends
+        np.minimum(least, products.min(axis=1), out=least)
+    keys = mix(np.arange(factors.size // KEY_HASHES, dtype=np.uint64))
+    for column in least.reshape(-1, KEY_HASHES).T:
         keys = mix(keys + column)
     return keys
 
@@ -162,6 +164,7 @@ def _compare(batches: Iterator[pa.RecordBatch], width: int, percent: int, schema
         links = [(own, least[group]) for own, group in zip(ids, groups) if own != least[group]]
         if links:
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*links), schema)], schema=schema)
+    give_back_memory()
 
 
 def tiles(clusters: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
