@@ -13,7 +13,7 @@ from __future__ import annotations
 import functools
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from talentlake.llm.batches import arrow_schema, text_slices
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>])*+)>""", re.S)
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^<>])*+)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 # Elements whose content is never text of the page.
 HIDDEN = frozenset("script style template noscript title textarea select button svg math iframe object head".split())
 # Of these, the ones that hold no elements and reach to the end of the page without an end tag.
-RAW_TEXT = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in ("script", "style", "title", "textarea")}
+RAW_TEXT = {tag: re.compile(rf"</{tag}\b[^<>]*>", re.I) for tag in ("script", "style", "title", "textarea")}
 # The ones that may hold others of their kind, and the ones that a slash closes.
 NESTING = frozenset("svg math object template".split())
 DRAWINGS = ("svg", "math")
@@ -46,12 +46,16 @@ CONTENT_NAMES = frozenset("article articlebody content entry main post story".sp
 CLUTTER_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
     cookie cookies disclaimer footer login masthead menu modal nav navbar navigation newsletter notice pagination popup
     promo promotion related search share sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# Words that say nothing beside one of these. In an article, `related-posts` is clutter, but `related-work` isn't.
+NEUTRAL_NAMES = frozenset("""area articles bar block bottom box button buttons container form group icons inner inline
+    item items left link links list media outer panel posts right section slot top unit wrap wrapper""".split())
 CLUTTER = -9.0
 CONTENT = 4.0
 LINKED = -5.0  # for a node that is all links
 LONG = 2.0  # for a node of LONG_WORDS words or more
 LONG_WORDS = 40
 BIAS = -0.5
+PLAIN_PAGE_BIAS = 0.5  # where nothing is marked as an article, all text is content unless something tells against it
 SMOOTHNESS = 1.5
 
 
@@ -65,7 +69,7 @@ class Element:
 
     tag: str
     score: float
-    depth: int
+    depth: int  # of containers, itself included
     in_article: bool = False
     article_score: float = 0.0  # what an article or main element in it starts from
     within: bool = False  # whether it is an article or in one; main elements don't count
@@ -76,27 +80,30 @@ class Element:
 class Node:
     """Neighbouring blocks of one container."""
 
-    parents: list[Element]
+    parent: Element
     blocks: list[str] = field(default_factory=list)
     words: int = 0
     linked: int = 0
 
-    def score(self) -> float:
+    def score(self, bias: float) -> float:
         """Above zero for content."""
-        return (BIAS + self.parents[-1].score + LINKED * self.linked / max(1, self.words)
+        return (bias + self.parent.score + LINKED * self.linked / max(1, self.words)
                 + LONG * min(1.0, self.words / LONG_WORDS))
 
 
 def _open(tag: str, attributes: str, parent: Element) -> Element:
     values = [] if tag == "body" else NAMES.findall(attributes)
-    names = {w for value in values for w in re.split(r"[^a-z]+", value.lower())}
+    whole_names = [set(re.findall("[a-z]+", name)) for value in values for name in value.lower().strip("\"'").split()]
+    names = set().union(*whole_names)
+    clutter = names & CLUTTER_NAMES if not parent.in_article else any(
+        name & CLUTTER_NAMES and name <= CLUTTER_NAMES | NEUTRAL_NAMES for name in whole_names)
     score = PLAIN_ELEMENTS.get(tag, 0.0)
     if tag == "header" and not parent.in_article:
         score = CLUTTER
     is_article = tag in ("article", "main")
     before = parent.article_score if is_article else parent.score
     article_score = parent.article_score + (0.0 if tag == "form" else score)
-    if names & CLUTTER_NAMES:
+    if clutter:
         score += CLUTTER
     elif names & CONTENT_NAMES:
         score += CONTENT
@@ -149,29 +156,29 @@ def page_marks(page: str) -> list[Mark]:
 
 def page_nodes(page: str) -> tuple[list[Node], list[tuple[int, int, float]]]:
     """The nodes of a page in order, and its smoothness edges with their costs."""
-    stack = [Element("", 0.0, 0)]
+    stack = [Element("", 0.0, 1)]
     nodes: list[Node] = []
     edges: list[tuple[int, int, float]] = []
     pieces: list[str] = []
+    open_tags: Counter[str] = Counter()
     at, links, linked = 0, 0, 0
+    shared = 1  # containers that stayed open since the last node
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, shared
         block = " ".join(html.unescape("".join(pieces)).split()) if pieces else ""
         pieces.clear()
         if block:
-            if not nodes or nodes[-1].parents[-1] is not stack[-1]:
-                node = Node(list(stack))
-                here = len(nodes)
-                near = {here - 1} if here else set()
-                if stack[-1].last_node is not None:
-                    near.add(stack[-1].last_node)
-                for other in near:
-                    shared = sum(a is b for a, b in zip(nodes[other].parents, node.parents))
-                    deepest = max(len(nodes[other].parents), len(node.parents))
-                    edges.append((other, here, SMOOTHNESS * shared / deepest))
-                nodes.append(node)
-                stack[-1].last_node = here
+            here, parent = len(nodes), stack[-1]
+            if not nodes or nodes[-1].parent is not parent:
+                near = {parent.last_node: parent.depth} if parent.last_node is not None else {}
+                if nodes:
+                    near.setdefault(here - 1, shared)
+                for other, common in near.items():
+                    edges.append((other, here, SMOOTHNESS * common / max(nodes[other].parent.depth, parent.depth)))
+                nodes.append(Node(parent))
+                parent.last_node = here
+            shared = parent.depth
             nodes[-1].blocks.append(block)
             nodes[-1].words += block.count(" ") + 1
             nodes[-1].linked += linked
@@ -193,9 +200,12 @@ def page_nodes(page: str) -> tuple[list[Node], list[tuple[int, int, float]]]:
             end_block()
             if not closing:
                 stack.append(_open(tag, mark.attributes, stack[-1]))
-            elif any(e.tag == tag for e in stack):
-                while stack.pop().tag != tag:
-                    pass
+                open_tags[tag] += 1
+            elif open_tags[tag]:
+                while (closed := stack.pop().tag) != tag:
+                    open_tags[closed] -= 1
+                open_tags[tag] -= 1
+                shared = min(shared, stack[-1].depth)
         elif tag in BREAKS:
             end_block()
         elif tag == "br":
@@ -267,7 +277,8 @@ def least_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[
 def main_text(page: str) -> str:
     """The content blocks of a page, one per line; empty if there are none."""
     nodes, edges = page_nodes(page)
-    keep = least_cut([n.score() for n in nodes], edges)
+    bias = BIAS if any(n.parent.in_article for n in nodes) else PLAIN_PAGE_BIAS
+    keep = least_cut([n.score(bias) for n in nodes], edges)
     return "\n".join(block for node, content in zip(nodes, keep) if content for block in node.blocks)
 
 
@@ -279,7 +290,11 @@ def _extract(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[p
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
-    """One row per page: the `keep` columns and `text`. Null markup gives an empty text."""
+    """One row per page: the `keep` columns and `text`. Null markup gives an empty text.
+
+    Repeated rows stay repeated, and an empty table gives an empty table. The time for a
+    page grows with its length, however it is nested or broken.
+    """
     source = pages.select(*keep, F.col(html_col).cast("string").alias("html"))
     out = ", ".join(f"`{c}` {source.schema[c].dataType.simpleString()}" for c in keep) + ", text string"
     return source.mapInArrow(functools.partial(_extract, schema=arrow_schema(out)), out)

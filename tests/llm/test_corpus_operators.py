@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from itertools import combinations
 
@@ -263,6 +264,41 @@ def test_names_around_an_article_do_not_drop_it(around):
         assert html_extraction.main_text(f"{start}<p>Text.</p>") == "Text."
 
 
+@pytest.mark.parametrize("kept", [
+    "<p>One short paragraph of seven words only.</p>",
+    '<article><p>First.</p><section id="related-work"><p>Others did.</p></section></article>',
+    '<article><div class="social-history"><p>In 1850.</p></div></article>'])
+def test_short_pages_and_sections_of_an_article_stay(kept):
+    texts = re.findall("<p>(.*?)</p>", kept)
+    assert html_extraction.main_text(kept) == "\n".join(texts)
+    clutter = "".join(f'<div class="{name}">No</div>' for name in ("comments", "ad top", "related-posts", "share-buttons"))
+    assert html_extraction.main_text(f"<article>{kept}{clutter}</article>") == "\n".join(texts)
+
+
+@pytest.mark.parametrize("piece", ["a <b ", "<div>x", "<a", "<!x", "<a title='", "</nav><div>", "<svg>", "<button>", "</script"])
+def test_time_grows_with_the_length_of_a_page(piece):
+    def seconds(count):
+        start = time.process_time()
+        html_extraction.main_text(piece * count)
+        return time.process_time() - start
+
+    assert seconds(40000) < 20 * seconds(5000) + 0.5  # 8 times as long; in square, 64 times the time
+
+
+def test_pages_that_come_twice_or_not_at_all(spark):
+    pages = spark.createDataFrame([(1, "u", "<p>Text.</p>")] * 2, "page_id long, url string, html string")
+    assert [r.text for r in html_extraction.extract_text(pages).collect()] == ["Text."] * 2
+    assert html_extraction.extract_text(pages.limit(0)).count() == 0
+
+
+def test_sets_that_differ_in_one_shingle_share_a_key():
+    # The hashes of one shingle begin with zeros.
+    shingles = np.sort(ngram_join.mix(np.arange(1, 1001, dtype=np.uint64)))
+    other = np.sort(np.append(shingles, np.uint64(12345)))
+    keys = [ngram_join.candidate_keys(s, 90) for s in (shingles, other)]
+    assert len(np.intersect1d(*keys)) > len(keys[0]) / 2
+
+
 def test_least_cut_against_all_labellings():
     draw = random.Random(6)
     for _ in range(200):
