@@ -1,9 +1,9 @@
 """Listing view, facets, filters, ordering and report labels over the stored model.
 
 All joins carry the run date `dt` in their key, so a job of one day only meets the
-company, city and technology rows of that day. A dimension is broadcast only after
-counting it (see `joins.broadcast_within`); a company dimension too large for that stays
-a shuffle join, where adaptive execution splits the partition of a hot company.
+company, city and technology rows of that day. Spark broadcasts a dimension if its size
+in bytes allows; a larger one meets the jobs in a shuffle join, where adaptive execution
+splits the partition of a hot company.
 """
 
 from __future__ import annotations
@@ -16,27 +16,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.functions import columns as C
-from talentlake.operators.joins import broadcast_within
 from talentlake.schemas import JOB_COLUMNS
 from talentlake.session import shared_root
 
 
 def join_company(job: DataFrame, company: DataFrame) -> DataFrame:
     """Each job row with the company name of the same day, null when there is none."""
-    names = broadcast_within(company.select("dt", "company_id", "company_name"))
+    names = company.select("dt", "company_id", "company_name")
     return job.join(names, ["dt", "company_id"], "left").select(*JOB_COLUMNS, "company_name")
 
 
 def join_city(jobs: DataFrame, city: DataFrame) -> DataFrame:
     """Add the city name of the same day; a null city id never matches."""
-    names = broadcast_within(
-        city.where(F.col("city_id").isNotNull()).select("dt", "city_id", "city_name"))
+    names = city.where(F.col("city_id").isNotNull()).select("dt", "city_id", "city_name")
     return jobs.join(names, ["dt", "city_id"], "left").select(*jobs.columns, "city_name")
 
 
 def join_technology(job_technology: DataFrame, technology: DataFrame) -> DataFrame:
     """Bridge rows with their technology name of the same day, null when unmatched."""
-    names = broadcast_within(technology.select("dt", "technology_id", "technology_name"))
+    names = technology.select("dt", "technology_id", "technology_name")
     return job_technology.join(names, ["dt", "technology_id"], "left").select(
         "dt", "job_id", "technology_id", "technology_name"
     )
@@ -293,7 +291,10 @@ class SearchPage:
 
 
 def search_page(listings: DataFrame, criteria: SearchCriteria | None = None) -> SearchPage:
-    """Choices and date bounds from the unfiltered view; matching rows with labels."""
+    """Choices and date bounds from the unfiltered view; matching rows with labels.
+
+    Every part reads the listings, so pass a stored view.
+    """
     criteria = criteria or SearchCriteria()
     matched = search_listings(listings, criteria)
     return SearchPage(

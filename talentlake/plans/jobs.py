@@ -13,6 +13,7 @@ what each job asks.
 from __future__ import annotations
 
 import datetime as _dt
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -432,12 +433,14 @@ def format_listing(spark: SparkSession, d: str) -> DataFrame:
 
 
 def search_page(spark: SparkSession, d: str) -> DataFrame:
-    """The page with no criteria: choices, bounds and count are computed, rows returned."""
-    page = search.search_page(_listings(spark, d))
-    page.count.first()
-    page.bounds.first()
-    page.facets.count()
-    page.technologies.count()
+    """The page with no criteria: the listing view is stored once, and each part of the page
+    is made from it and stored beside it, for the page to read; returns the result rows."""
+    root = fresh_folder(spark, "search_page")
+    lake.write_parquet(_listings(spark, d), posixpath.join(root, "listings"))
+    page = search.search_page(spark.read.parquet(posixpath.join(root, "listings")))
+    for name, part in {"summary": page.bounds.crossJoin(page.count), "facets": page.facets,  # one row each
+                       "technologies": page.technologies}.items():
+        lake.write_parquet(part, posixpath.join(root, name))
     return page.results
 
 

@@ -1,6 +1,7 @@
 """Page intake rules, and the laws of normalization and the listing model on real tables."""
 
 import datetime as dt
+import hashlib
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -98,6 +99,12 @@ def test_model_laws(spark):
     assert all((r.dt, r.job_id) in jobs and (r.dt, r.technology_id) in techs for r in bridge)
     assert {(r.dt, r.technology_id) for r in bridge} == techs
     assert len(bridge) == len({tuple(r) for r in bridge})
+    # The tags of the kept postings, read from the stored lists themselves.
+    kept = {(r.dt, r.job_id) for r in job}
+    tags = {(r.dt, r.job_id): r.tech_stack or [] for r in m.kept.collect()}
+    assert tags.keys() == kept
+    assert {(r.dt, r.job_id, r.technology_id) for r in bridge} == {
+        (*key, hashlib.sha256(tag.lower().encode()).hexdigest()) for key, own in tags.items() for tag in own if tag is not None}
 
 
 def test_model_days_one_by_one_equal_all_at_once(spark):

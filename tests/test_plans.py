@@ -61,7 +61,12 @@ def test_day_reads_list_only_that_day(spark):
     assert {r.dt for r in one.collect()} == {days[1]}
 
 
-def test_small_dimensions_are_broadcast(spark):
-    view = search.model_listing_view(ModelTables.read(spark, data_dir("sf0.001")))
+def test_small_dimensions_are_broadcast_without_a_job(spark):
+    tracker, group = spark.sparkContext.statusTracker(), "building the listing view"
+    spark.sparkContext.setJobGroup(group, group)
+    tables = ModelTables.read(spark, data_dir("sf0.001"))
+    before = set(tracker.getJobIdsForGroup(group))
+    view = search.model_listing_view(tables)
     text = plan(view, "simple")
     assert text.count("BroadcastHashJoin") >= 3
+    assert set(tracker.getJobIdsForGroup(group)) == before
