@@ -31,7 +31,6 @@ JOINED_WORDS = 1000
 SLICE_BYTES = 4 * 1024 * 1024
 
 
-@functools.cache
 def byte_characters() -> list[str]:
     """The character that stands for each byte: itself if it can be printed, else one from 256 on."""
     printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
@@ -45,7 +44,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-@functools.cache
 def token_bytes(path: str) -> list[bytes]:
     """Each id's bytes; unused ids have none."""
     ranks = read_ranks(path)
@@ -55,9 +53,9 @@ def token_bytes(path: str) -> list[bytes]:
     return tokens
 
 
-def decode(ids: Iterable[int], path: str) -> bytes:
-    """The bytes that ids stand for; those of a whole text are valid UTF-8."""
-    return b"".join(map(token_bytes(path).__getitem__, ids))
+def decode(ids: Iterable[int], tokens: list[bytes]) -> bytes:
+    """The bytes that ids stand for, given those of each; a whole text's are valid UTF-8."""
+    return b"".join(map(tokens.__getitem__, ids))
 
 
 def merged_parts(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
@@ -187,8 +185,9 @@ def encode_documents(docs: DataFrame, ranks_path: str, offsets: bool = False, id
 
 
 def _decode(batches: Iterator[pa.RecordBatch], path: str, ids_at: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    tokens = token_bytes(path)
     for batch in batches:
-        decoded = [None if ids is None else decode(np.frombuffer(ids, "<u4").tolist(), path)
+        decoded = [None if ids is None else decode(np.frombuffer(ids, "<u4").tolist(), tokens)
                    for ids in batch.column(ids_at).to_pylist()]
         columns = [*(c.cast(f.type) for c, f in zip(batch.columns, schema)), pa.array(decoded, schema[-1].type)]
         yield pa.RecordBatch.from_arrays(columns, schema=schema)

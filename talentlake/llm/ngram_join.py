@@ -71,7 +71,6 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield np.unique(shingles)
 
 
-@functools.cache
 def key_hashes(percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Factors and addends of the hashes behind the keys: a row per key, for linking at a percentage."""
     shared = (min(percent, 99) / 100) ** KEY_HASHES
@@ -80,9 +79,9 @@ def key_hashes(percent: int) -> tuple[np.ndarray, np.ndarray]:
     return (numbers | np.uint64(1)).astype(np.uint32), (numbers >> np.uint64(32)).astype(np.uint32)
 
 
-def candidate_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+def candidate_keys(shingles: np.ndarray, hashes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The keys of a set that isn't empty, of which a linked set has at least one too."""
-    factors, addends = (x.reshape(-1, 1) for x in key_hashes(percent))
+    factors, addends = (x.reshape(-1, 1) for x in hashes)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(factors.size, np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(short), 1024):  # so that the products fit in the cache
@@ -109,8 +108,9 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int, schema: pa.Schema)
 
 def _keys(batches: Iterator[pa.RecordBatch], width: int, percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """One row per candidate key of a text."""
+    hashes = key_hashes(percent)
     for batch in text_slices(batches, "text"):
-        keys = [candidate_keys(s, percent) if len(s) else s for s in shingle_sets(batch["text"], width)]
+        keys = [candidate_keys(s, hashes) if len(s) else s for s in shingle_sets(batch["text"], width)]
         owner = pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys]))
         found = pa.array(np.concatenate(keys).astype(np.uint64).view(np.int64))
         yield pa.RecordBatch.from_arrays([batch["id"].take(owner).cast(schema[0].type), found], schema=schema)

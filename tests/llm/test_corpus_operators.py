@@ -295,7 +295,7 @@ def test_sets_that_differ_in_one_shingle_share_a_key():
     # The hashes of one shingle begin with zeros.
     shingles = np.sort(ngram_join.mix(np.arange(1, 1001, dtype=np.uint64)))
     other = np.sort(np.append(shingles, np.uint64(12345)))
-    keys = [ngram_join.candidate_keys(s, 90) for s in (shingles, other)]
+    keys = [ngram_join.candidate_keys(s, ngram_join.key_hashes(90)) for s in (shingles, other)]
     assert len(np.intersect1d(*keys)) > len(keys[0]) / 2
 
 

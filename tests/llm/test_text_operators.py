@@ -172,6 +172,7 @@ def test_byte_token_digests_and_split_characters(spark):
         assert tuple(found[i])[1:] == (ends[0], hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(),
                                        hashlib.sha256((text or "").encode()).hexdigest())
     ids = next(documents(*tokenizer.encode(pa.array(["😀"])))).tolist()
+    tokens = byte_bpe.token_bytes(RANKS)
     assert len(ids) > 1  # the character is split over tokens, whose bytes are still kept apart
-    assert b"".join(byte_bpe.decode([i], RANKS) for i in ids) == byte_bpe.decode(ids, RANKS) == "😀".encode()
+    assert b"".join(byte_bpe.decode([i], tokens) for i in ids) == byte_bpe.decode(ids, tokens) == "😀".encode()
     assert byte_bpe.decode_documents(spark.createDataFrame([(None,)], "ids binary"), RANKS).first().decoded is None
