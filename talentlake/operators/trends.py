@@ -6,11 +6,14 @@ reaches its reducer as one partial row per map task, never as its raw rows.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.operators.joins import broadcast_within
 from talentlake.operators.pages import collect_day
+from talentlake.operators.search import join_city
 
 # Accuracy of the salary quantile sketch: rank error at most 1/ACCURACY of the group.
 SALARY_QUANTILE_ACCURACY = 10000
@@ -120,3 +123,34 @@ def technology_pairs(job: DataFrame, technology: DataFrame, job_technology: Data
         "technology_a", "technology_b", "jobs", (F.col("jobs") / F.col("jobs_a")).alias("share_a"),
         (F.col("jobs") / F.col("jobs_b")).alias("share_b"),
         (F.col("jobs") * F.col("total") / (F.col("jobs_a").cast("double") * F.col("jobs_b"))).alias("lift"))
+
+
+REPORT_GROUPS = ("city_name", "seniority", "modality")
+
+
+def market_report(job: DataFrame, city: DataFrame) -> DataFrame:
+    """Jobs and their pay per month, by city, seniority and way of working, with all totals.
+
+    A job counts once a month, as listed last. There is a row for each way to group by any
+    of the three; `all_cities` and its like tell a total from the group without a value.
+    Averages and medians are exact.
+
+    Jobs of equal group and salary are counted before the eight groupings are made, so these
+    repeat only counts, and a median needs the distinct salaries of its group.
+    """
+    latest = Window.partitionBy("month", "job_id").orderBy(F.desc("dt"))
+    monthly = job.select("dt", "job_id", "city_id", "seniority", "modality", "salary_rs",
+                         F.trunc("dt", "month").alias("month"))
+    listed = join_city(monthly.withColumn("place", F.row_number().over(latest)).where("place = 1"), city)
+    counts = listed.groupBy("month", *REPORT_GROUPS, "salary_rs").agg(F.count("*").alias("n"))
+    sets = [["month", *chosen] for size in range(len(REPORT_GROUPS) + 1) for chosen in combinations(REPORT_GROUPS, size)]
+    paid = F.when(F.col("salary_rs").isNotNull(), F.col("n"))
+    return counts.groupingSets(sets, "month", *REPORT_GROUPS).agg(
+        *[(F.grouping(g) == 1).alias(f"all_{g}") for g in REPORT_GROUPS],
+        F.sum("n").alias("jobs"), F.coalesce(F.sum(paid), F.lit(0)).alias("paid_jobs"),
+        (F.sum(F.col("salary_rs") * F.col("n")) / F.sum(paid)).alias("average_salary"),
+        F.percentile("salary_rs", 0.5, F.col("n")).alias("median_salary"),
+    ).select("month", F.col("all_city_name").alias("all_cities"), "city_name",
+             F.col("all_seniority").alias("all_seniorities"), "seniority",
+             F.col("all_modality").alias("all_modalities"), "modality",
+             "jobs", "paid_jobs", "average_salary", "median_salary")

@@ -5,6 +5,7 @@
     normalize_day   silver/parsed  -> silver/normalized     (cleaning, per-board dedup)
     model_day       normalized     -> gold/<five tables>    (cross-board model)
     refresh_days    all four, for a set of run dates
+    take_down       removes postings on request, for good
 
 Run dates are always arguments; nothing reads the clock. Each job reads only the
 partitions of its dates, so one date at a time gives the same rows as all at once,
@@ -67,6 +68,15 @@ def _with_neighbours(rows: DataFrame, stored: DataFrame, only: list[str] | None)
     return rows.unionByName(others)
 
 
+def _still_wanted(postings: DataFrame, url_col: str, lake_root: str) -> DataFrame:
+    """The postings whose address nobody has asked to take down."""
+    spark, path = postings.sparkSession, lake.lake_path(lake_root, lake.TAKEN_DOWN)
+    if not lake.path_exists(spark, path):
+        return postings
+    gone = lake.read_partitions(spark, path, "parquet", lake.TAKEN_DOWN_SCHEMA, [])
+    return postings.join(gone, F.col(url_col) == F.col("taken_down"), "left_anti")
+
+
 def collect_day(spark: SparkSession, pages: DataFrame, boards: DataFrame, lake_root: str,
                 days: Iterable, only: list[str] | None = None) -> DataFrame:
     """Land the registry pages fetched before each board-day's first failure.
@@ -88,7 +98,7 @@ def parse_day(spark: SparkSession, boards: DataFrame, lake_root: str, days: Iter
     days = _days(days)
     landed = lake.scan_raw_pages(spark, lake.lake_path(lake_root, lake.BRONZE_PAGES), days=days,
                                  sources=only)
-    postings = extract_postings(landed, boards)
+    postings = _still_wanted(extract_postings(landed, boards), "job_url_raw", lake_root)
     path = lake.lake_path(lake_root, lake.SILVER_PARSED)
     stored = lake.scan_postings_jsonl(spark, path, days=days, schema=PARSED_WITH_FOLDER)
     postings = _with_neighbours(postings, stored, only)
@@ -114,7 +124,7 @@ def normalize_day(spark: SparkSession, parsed: DataFrame, lake_root: str, days:
     days = _days(days)
     parsed = parsed.where(F.col("dt").isin([F.lit(d).cast("date") for d in days]))
     path = lake.lake_path(lake_root, lake.SILVER_NORMALIZED)
-    postings = normalize_postings(_of_boards(parsed, only))
+    postings = normalize_postings(_still_wanted(_of_boards(parsed, only), "job_url_raw", lake_root))
     postings = _with_neighbours(postings, lake.scan_snapshot(spark, path, days=days), only)
     lake.write_daily_snapshot(postings, path, days=days, boards=_folders(spark, only))
     return lake.scan_snapshot(spark, path, days=days, sources=only)
@@ -143,6 +153,34 @@ def refresh_days(spark: SparkSession, pages: DataFrame, boards: DataFrame, lake_
     return model_day(spark, lake_root, days)
 
 
+def take_down(spark: SparkSession, urls: DataFrame, lake_root: str) -> list:
+    """Remove all postings with these addresses, and keep later runs from storing them again.
+
+    `urls` has one column. Addresses are compared exactly; landed pages stay. The model of
+    each run date that had such postings is rebuilt from the rest; returns these dates.
+    The request is stored first and the parsed postings, which tell the dates, are cleaned
+    last, so after a failed run the same request finishes the work.
+    """
+    asked = urls.toDF("url").where("url is not null").distinct()
+    _still_wanted(asked, "url", lake_root).select(F.col("url").alias("taken_down")).write.mode("append").parquet(
+        lake.lake_path(lake_root, lake.TAKEN_DOWN))
+
+    parsed_path, normalized_path = (lake.lake_path(lake_root, p) for p in (lake.SILVER_PARSED, lake.SILVER_NORMALIZED))
+    parsed = lake.scan_postings_jsonl(spark, parsed_path, schema=PARSED_WITH_FOLDER)
+    normalized = lake.scan_snapshot(spark, normalized_path)
+    held = parsed.select("dt", F.col("job_url_raw").alias("url")).unionAll(normalized.select("dt", F.col("job_url").alias("url")))
+    days = all_days(held.join(asked, "url", "left_semi"))
+    if days:
+        # Stored first, as these rows are read from the folders that the write replaces.
+        rest = _still_wanted(lake.scan_snapshot(spark, normalized_path, days=days), "job_url", lake_root).checkpoint()
+        lake.write_daily_snapshot(rest, normalized_path, days=days)
+        model_day(spark, lake_root, days)
+        rest = _still_wanted(lake.scan_postings_jsonl(spark, parsed_path, days=days, schema=PARSED_WITH_FOLDER),
+                             "job_url_raw", lake_root).checkpoint()
+        lake.write_postings_jsonl(rest, parsed_path, days=days)
+    return days
+
+
 def gold_root(lake_root: str) -> str:
     """Folder of the five model tables in a lake."""
     return posixpath.join(lake_root, lake.GOLD)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.functions import columns as C
-from talentlake.operators import extract, health, model, normalize, pages, search, trends, vacancies
+from talentlake.operators import extract, health, model, names, normalize, pages, search, trends, vacancies
 from talentlake.plans import daily
 from talentlake.schemas import (
     NORMALIZED_POSTING_COLUMNS,
@@ -46,6 +46,7 @@ SEARCH = search.SearchCriteria(
 )
 SNAPSHOT_DAY = _dt.date(2026, 10, 15)
 PUBLISHED_TABLE = "listings"
+TAKEN_DOWN_URLS = "7[^0-9]*$"  # addresses whose last digit is 7
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -325,6 +326,16 @@ def refresh_days(spark: SparkSession, d: str) -> DataFrame:
     return daily.refresh_days(spark, raw, _t(spark, d, "job_boards"), root, daily.all_days(raw))
 
 
+def take_down_postings(spark: SparkSession, d: str) -> DataFrame:
+    """Build every layer, take some postings down, and build every layer again."""
+    raw, boards = _t(spark, d, "raw_pages"), _t(spark, d, "job_boards")
+    root, days = fresh_folder(spark, "lake"), daily.all_days(raw)
+    daily.refresh_days(spark, raw, boards, root, days)
+    urls = daily.read_parsed(spark, root).select("job_url_raw").where(F.col("job_url_raw").rlike(TAKEN_DOWN_URLS))
+    daily.take_down(spark, urls.distinct().checkpoint(), root)
+    return daily.refresh_days(spark, raw, boards, root, days)
+
+
 # Stored model and search.
 
 
@@ -383,8 +394,8 @@ def filter_city(spark: SparkSession, d: str) -> DataFrame:
 
 def filter_source(spark: SparkSession, d: str) -> DataFrame:
     boards = _t(spark, d, "job_boards").where(F.col("layout") == SOURCE_LAYOUT)
-    names = sorted(r.name for r in boards.select("name").collect())
-    return search.filter_source(_listings(spark, d), names) if names else _listings(spark, d)
+    chosen = sorted(r.name for r in boards.select("name").collect())
+    return search.filter_source(_listings(spark, d), chosen)
 
 
 def filter_technology(spark: SparkSession, d: str) -> DataFrame:
@@ -493,6 +504,22 @@ def technology_pairs(spark: SparkSession, d: str) -> DataFrame:
     return trends.technology_pairs(t.job, t.technology, t.job_technology)
 
 
+def market_report(spark: SparkSession, d: str) -> DataFrame:
+    """Jobs and pay per month, by city, seniority and way of working, with all totals."""
+    return trends.market_report(_t(spark, d, "job"), _t(spark, d, "city"))
+
+
+def title_technologies(spark: SparkSession, d: str) -> DataFrame:
+    """Technologies that the titles of jobs without tags name."""
+    t = ModelTables.read(spark, d)
+    return names.title_technologies(t.job, t.technology, t.job_technology)
+
+
+def unify_companies(spark: SparkSession, d: str) -> DataFrame:
+    """Every spelling of a company with the common name of all spellings like it."""
+    return names.unify_companies(_t(spark, d, "parsed_postings"))
+
+
 def link_vacancies(spark: SparkSession, d: str) -> DataFrame:
     """Every posting with the vacancy it advertises, over all boards and run dates."""
     return vacancies.link_vacancies(_required(spark, d))

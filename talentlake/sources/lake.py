@@ -7,6 +7,7 @@ Layout under a lake root:
     silver/normalized       Parquet,    partitioned by source_slug, dt
     gold/<table>            Parquet,    partitioned by dt (job, company, city,
                                         technology, job_technology)
+    requests/taken_down     Parquet: addresses whose postings must not be stored
 
 Writes replace whole partitions. Partitions present in the written rows are replaced
 through Spark's dynamic partition overwrite (task output is committed only when the
@@ -34,6 +35,8 @@ BRONZE_PAGES = "bronze/raw_pages"
 SILVER_PARSED = "silver/parsed"
 SILVER_NORMALIZED = "silver/normalized"
 GOLD = "gold"
+TAKEN_DOWN = "requests/taken_down"  # addresses of postings that must not be stored
+TAKEN_DOWN_SCHEMA = StructType([StructField("taken_down", StringType())])
 
 BOARD_DAY = ("source_slug", "dt")
 # Timestamps keep microseconds in JSON.

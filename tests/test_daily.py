@@ -121,3 +121,29 @@ def test_intake_starts_over_with_a_new_checkpoint(spark):
     assert spark_rows(arrived) == spark_rows(raw.where(F.col("dt").isin(days)))
     daily.refresh_days(spark, raw, boards, f"{root}/batch", days)
     assert stored(spark, f"{root}/lake") == stored(spark, f"{root}/batch")
+
+
+def test_postings_taken_down_stay_away(spark):
+    d = data_dir("sf0.001")
+    raw, boards = read_table(spark, d, "raw_pages"), read_table(spark, d, "job_boards")
+    days = daily.all_days(raw)[:3]
+    root = tempfile.mkdtemp(prefix="talentlake-lake-")
+    daily.refresh_days(spark, raw, boards, root, days)
+    before = stored(spark, root)
+    # Two addresses of the first day; other days keep all their rows unless they have them too.
+    urls = [r.job_url for r in lake.scan_model_history(spark, daily.gold_root(root), "job", days[:1]).where(
+        "job_url is not null").orderBy("job_url").limit(2).collect()]
+    asked = spark.createDataFrame([(u,) for u in urls] + [(None,)], "url string")
+    touched = daily.take_down(spark, asked, root)
+    assert days[0] in touched
+    after = stored(spark, root)
+    assert after["bronze"] == before["bronze"]
+    for layer in ("parsed", "normalized"):
+        assert after[layer] == Counter({k: n for k, n in before[layer].items() if not set(urls) & set(k[1])})
+    assert not [k for k in after["job"] if set(urls) & set(k[1])]
+    assert {k: n for k, n in after["job"].items() if k[0] not in touched} == {
+        k: n for k, n in before["job"].items() if k[0] not in touched}
+
+    assert daily.take_down(spark, asked, root) == []
+    daily.refresh_days(spark, raw, boards, root, days)
+    assert stored(spark, root) == after
