@@ -32,7 +32,6 @@ from pyspark.sql import Window
 
 from talentlake.llm.batches import WordTokenizer, arrow_schema, documents, text_slices
 
-ROUNDS = 6
 RULES_PER_ROUND = 2048
 LEAST_COUNT = 8  # a rule takes about the room of three symbols
 SEGMENT = ("task long, start long, tokens long, doc_ids array<{id}>, token_ends binary, first_rule long, "
@@ -59,13 +58,16 @@ def _frequent_pairs(keys: np.ndarray) -> np.ndarray:
 
 
 def _compatible(pairs: np.ndarray, base: int) -> list[tuple[int, int]]:
-    """Pairs of which no two can overlap: each symbol stands only left or only right."""
+    """Pairs of which no two can overlap: each symbol stands only left or only right.
+
+    A symbol that pairs with itself is in no other pair.
+    """
     left: set[int] = set()
     right: set[int] = set()
     chosen = []
     for pair in pairs.tolist():
         a, b = divmod(pair, base)
-        if a != b and a not in right and b not in left:
+        if a not in right and b not in left and (a != b or a not in left and a not in right):
             left.add(a)
             right.add(b)
             chosen.append((a, b))
@@ -78,17 +80,14 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """Symbols, the rules as pairs of symbols, and the first rule's symbol.
 
     The ids of each document end where `ends` says. Each round replaces many frequent
-    pairs at once, chosen so that their occurrences never overlap.
+    pairs at once, chosen so that their occurrences never overlap, until none is frequent.
     """
     symbols = ids.astype(np.uint32)
     inside = np.ones(len(ids), bool)  # whether the next symbol is of the same document
     inside[ends[np.diff(ends, prepend=0) > 0] - 1] = False
     first = next_rule = int(ids.max()) + 1 if len(ids) else 1
     rules = [np.zeros((0, 2), np.uint32)]
-    for _ in range(ROUNDS):
-        chosen = _compatible(_frequent_pairs(_pairs(symbols, inside, next_rule)), next_rule)
-        if not chosen:
-            break
+    while chosen := _compatible(_frequent_pairs(_pairs(symbols, inside, next_rule)), next_rule):
         rules.append(np.array(chosen, np.uint32))
         # Few symbols stand left and few right, so a small table holds the rule of each two.
         sides = [np.unique(side) for side in rules[-1].T]
@@ -101,6 +100,10 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         at = np.flatnonzero(is_left[symbols[:-1]] & is_right[symbols[1:]] & inside[:-1])
         found = table[places[0][symbols[at]], places[1][symbols[at + 1]]]
         at, found = at[found > 0], found[found > 0]
+        # In a run of one symbol, every other pair is replaced. No other pairs adjoin.
+        new_run = np.diff(at, prepend=-2) != 1
+        place = np.arange(len(at)) - np.flatnonzero(new_run)[np.cumsum(new_run) - 1]
+        at, found = at[place % 2 == 0], found[place % 2 == 0]
         symbols[at] = found
         inside[at] = inside[at + 1]
         keep = np.ones(len(symbols), bool)
