@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 from collections import Counter
+from glob import glob
 
 from pyspark.sql import functions as F
 
@@ -37,6 +38,21 @@ def test_replace_partitions_days(spark):
     assert rows(spark.read.schema("v int, dt date").parquet(path)) == got
 
 
+def test_each_board_day_gets_one_file(spark):
+    path = os.path.join(scratch(), "t")
+    rows_of_board_days = spark.range(0, 24_000, 1, 8).selectExpr(
+        "sha2(cast(id as string), 256) as v", "concat('b', id % 40) as source_slug", "date_add(date'2026-11-17', cast(id div 40 % 5 as int)) as dt")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")  # so that shuffle partitions of many board-days would be split
+    try:
+        lake.replace_partitions(rows_of_board_days, path, "json", lake.BOARD_DAY, cluster_by=("v",))
+    finally:
+        spark.conf.set(size, before)
+    assert len(glob(f"{path}/*/*/part-*")) == 200
+    assert lake.read_partitions(spark, path, "json", rows_of_board_days.schema, lake.BOARD_DAY, days=[D1, D2]).count() == 9600
+
+
 def test_raw_pages_round_trip_with_odd_values(spark):
     t = dt.datetime(2026, 11, 17, 9, 30, 1, 123456)
     data = [
