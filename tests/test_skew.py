@@ -46,3 +46,10 @@ def test_hot_company_listing_join_is_exact(spark):
     assert view.count() == m.job.count()
     assert view.where(F.col("company_name").isNull()).count() == 0
     assert view.where(F.size("tech_stack") != 2).count() == 0
+
+
+def test_postings_are_sorted_only_after_they_are_gathered(spark):
+    parsed = spark.createDataFrame(parsed_rows(30), PARSED_POSTINGS)
+    plan = normalize.normalize_postings(parsed)._jdf.queryExecution().executedPlan().toString()
+    gathered = plan.index("Exchange hashpartitioning")
+    assert "Sort " in plan[:gathered] and "Sort " not in plan[gathered:]
