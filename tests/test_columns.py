@@ -183,3 +183,12 @@ def test_labels(spark):
                   C.join_tags("t").alias("t"), C.format_date("d").alias("d"),
                   C.join_tags(F.array().cast("array<string>")).alias("empty")).first()
     assert (r.c, r.e, r.t, r.d, r.empty) == ("X", "Y", "b, a", "05/06/2026", "")
+
+
+def test_short_id_keeps_every_key_apart(spark):
+    keys = ["00ff", "00FF", "0ff", "zz", "", "h", "ção", None, "ab" * 32]
+    got = spark.createDataFrame([(k,) for k in keys], "k string").select("k", C.short_id("k").alias("short")).select(
+        "k", "short", C.long_id("short").alias("back")).collect()
+    assert all(r.k == r.back for r in got)
+    assert len({r.short and bytes(r.short) for r in got}) == len(keys)
+    assert max(len(r.short) for r in got if r.short) == 33
