@@ -7,7 +7,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from talentlake.operators import model, normalize, pages
-from talentlake.schemas import JOB_BOARDS, NORMALIZED_POSTING_COLUMNS, RAW_PAGES
+from talentlake.schemas import JOB_BOARDS, NORMALIZED_POSTING_COLUMNS, NORMALIZED_POSTINGS, RAW_PAGES
+from talentlake.sources import lake
 from talentlake.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.rows import norm
@@ -145,3 +146,20 @@ def test_cross_post_groups_audit(spark):
     required = model.require_title_company(normalized).collect()
     counts = Counter((r.dt, r.title, r.company, r.city) for r in required)
     assert {k for k, n in counts.items() if n > 1} == set(groups)
+
+
+def test_stored_model_equals_the_built_one(spark, tmp_path):
+    # Made-up postings; the last two have the same job id, and tags in common.
+    day = dt.date(2026, 10, 1)
+    row = dict(employment_type=None, job_url="u", source="A", salary_rs=None, modality=None, collecting_date=day, seniority=None, dt=day)
+    postings = spark.createDataFrame([
+        dict(row, title="Dev", company="C", city=None, job_id="ab12", tech_stack=["SQL", "sql", None]),
+        dict(row, title="Dev 2", company="C", city="Recife", job_id="x", tech_stack=None),
+        dict(row, title="Dev 3", company="D", city="", job_id="y", tech_stack=["Python", "SQL"]),
+        dict(row, title="Dev 4", company="D", city="", job_id="y", tech_stack=["SQL", "Go"]),
+    ], NORMALIZED_POSTINGS)
+    built = model.build_model(postings)
+    lake.write_model(built, str(tmp_path), days=[day])
+    for name, table in built.as_dict().items():
+        stored = lake.scan_model_history(spark, str(tmp_path), name)
+        assert sorted(map(repr, stored.select(*table.columns).collect())) == sorted(map(repr, table.collect())), name
