@@ -53,6 +53,20 @@ def test_each_board_day_gets_one_file(spark):
     assert lake.read_partitions(spark, path, "json", rows_of_board_days.schema, lake.BOARD_DAY, days=[D1, D2]).count() == 9600
 
 
+def test_vanished_board_days_are_emptied_in_one_job(spark):
+    path = os.path.join(scratch(), "t")
+    stored = spark.createDataFrame([(i, f"b.{i} é:1", day) for i in range(20) for day in (D1, D2)] + [(99, None, D1)],
+                                   "v int, source_slug string, dt date")
+    lake.replace_partitions(stored, path, "json", lake.BOARD_DAY, cluster_by=("v",))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(None))
+    lake.replace_partitions(stored.where("v = 3"), path, "json", lake.BOARD_DAY, days=[D1], cluster_by=("v",))
+    assert max(jobs(None)) - before < 10
+    for days in (None, [D1, D2]):
+        left = lake.read_partitions(spark, path, "json", stored.schema, lake.BOARD_DAY, days=days)
+        assert rows(left) == rows(stored.where("dt = date'2026-11-18' or v = 3"))
+
+
 def test_raw_pages_round_trip_with_odd_values(spark):
     t = dt.datetime(2026, 11, 17, 9, 30, 1, 123456)
     data = [
