@@ -24,8 +24,8 @@ def test_dedup_limits_groups_before_the_shuffle(spark):
     tree = plan(normalize.normalize_postings(parsed)).split("\n\n")[0].splitlines()
     limits = [i for i, line in enumerate(tree) if "WindowGroupLimit" in line]
     shuffle = next(i for i, line in enumerate(tree) if "Exchange" in line)
-    # One limit above the shuffle (final) and one below it (map side, per input task).
-    assert any(i < shuffle for i in limits) and any(i > shuffle for i in limits)
+    # One limit, above the shuffle: a limit below it would sort whole input splits in memory.
+    assert len(limits) == 1 and limits[0] < shuffle
 
 
 def test_listing_reads_only_needed_columns(spark):
