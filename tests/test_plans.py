@@ -70,3 +70,16 @@ def test_small_dimensions_are_broadcast_without_a_job(spark):
     text = plan(view, "simple")
     assert text.count("BroadcastHashJoin") >= 3
     assert set(tracker.getJobIdsForGroup(group)) == before
+
+
+def test_most_run_dates_are_read_by_listing_the_layer_once(spark, monkeypatch):
+    monkeypatch.setattr(lake, "CHOSEN_FOLDERS", 3)
+    path = os.path.join(tempfile.mkdtemp(prefix="talentlake-test-"), "t")
+    stored = spark.range(80).selectExpr(
+        "id", "concat('b', id % 4) as source_slug", "date_add(date'2026-11-01', cast(id div 4 as int)) as dt")
+    lake.replace_partitions(stored, path, "parquet", lake.BOARD_DAY)
+    days = daily.all_days(stored)
+    for chosen, folders in ((days, 1), (days[1:], 1), (days[:1], 4)):
+        found = lake.read_partitions(spark, path, "parquet", stored.schema, lake.BOARD_DAY, days=chosen)
+        assert f"InMemoryFileIndex({folders} paths)" in plan(found, "extended")
+        assert sorted(r.dt for r in found.collect()) == [d for d in chosen for _ in range(4)]
