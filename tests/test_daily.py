@@ -147,3 +147,11 @@ def test_postings_taken_down_stay_away(spark):
     assert daily.take_down(spark, asked, root) == []
     daily.refresh_days(spark, raw, boards, root, days)
     assert stored(spark, root) == after
+
+
+def test_run_of_all_boards_reads_stored_postings_only_to_return_them(spark, monkeypatch):
+    parsed = read_table(spark, data_dir("sf0.001"), "parsed_postings")
+    scans, scan = [], lake.scan_snapshot
+    monkeypatch.setattr(lake, "scan_snapshot", lambda *args, **named: scans.append(args) or scan(*args, **named))
+    daily.normalize_day(spark, parsed, tempfile.mkdtemp(prefix="talentlake-test-"), daily.all_days(parsed)[:1])
+    assert len(scans) == 1
