@@ -1,6 +1,7 @@
 """Exact results when one key holds a third of all rows. Rows are made up for the test."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -53,3 +54,10 @@ def test_postings_are_sorted_only_after_they_are_gathered(spark):
     plan = normalize.normalize_postings(parsed)._jdf.queryExecution().executedPlan().toString()
     gathered = plan.index("Exchange hashpartitioning")
     assert "Sort " in plan[:gathered] and "Sort " not in plan[gathered:]
+
+
+def test_tasks_that_sort_postings_do_not_grow_with_the_table(spark):
+    parsed = spark.createDataFrame(parsed_rows(30), PARSED_POSTINGS)
+    plan = normalize.normalize_postings(parsed)._jdf.queryExecution().executedPlan().toString()
+    gathered = re.search(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan)
+    assert int(gathered[1]) == normalize.KEY_PARTITIONS > int(spark.conf.get("spark.sql.shuffle.partitions"))
