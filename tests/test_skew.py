@@ -1,6 +1,7 @@
 """Exact results when one key holds a third of all rows. Rows are made up for the test."""
 
 import datetime as dt
+import hashlib
 import re
 
 from pyspark.sql import functions as F
@@ -61,3 +62,13 @@ def test_tasks_that_sort_postings_do_not_grow_with_the_table(spark):
     plan = normalize.normalize_postings(parsed)._jdf.queryExecution().executedPlan().toString()
     gathered = re.search(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan)
     assert int(gathered[1]) == normalize.KEY_PARTITIONS > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_technology_names_are_hashed_after_the_shuffle(spark):
+    tags = spark.createDataFrame([(DAY, "a1", "python"), (DAY, "a1", "python"), (DAY, "Job 1", "sql")],
+                                 "dt date, job_id string, technology_name string")
+    pairs = model.job_technology_table(tags)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "technology_name" in re.search(r"Exchange hashpartitioning\(.*", plan)[0]
+    assert sorted((r.job_id, r.technology_id) for r in pairs.collect()) == sorted(
+        (job, hashlib.sha256(name).hexdigest()) for job, name in (("a1", b"python"), ("Job 1", b"sql")))
