@@ -72,3 +72,13 @@ def test_technology_names_are_hashed_after_the_shuffle(spark):
     assert "technology_name" in re.search(r"Exchange hashpartitioning\(.*", plan)[0]
     assert sorted((r.job_id, r.technology_id) for r in pairs.collect()) == sorted(
         (job, hashlib.sha256(name).hexdigest()) for job, name in (("a1", b"python"), ("Job 1", b"sql")))
+
+
+def test_cross_posts_are_deduplicated_from_the_groups_alone(spark):
+    postings = normalize.normalize_postings(spark.createDataFrame(parsed_rows(30), PARSED_POSTINGS))
+    groups = model.cross_post_groups(postings)
+    assert sorted(r.kept for r in groups.collect()) == [False, True]
+    # Each window that numbers groups' members reads what the join with the group sizes gives.
+    plan = groups._jdf.queryExecution().optimizedPlan().toString()
+    window = re.split(r"windowspecdefinition\(dt#\d+, title#", plan)[1]
+    assert "Join Inner" in window.split("windowspecdefinition")[0]
